@@ -74,6 +74,13 @@ def numeric_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     return long.select("column_name", "v.*").where(F.col("x").isNotNull())
 
 
+def numeric_values_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
+    """``(column_name, x)`` for every present numeric value, as a double."""
+    values = {c.name: X.present_double(c.name, c.dtype) for c in cols}
+    long = _unpivot(df, values, T.DoubleType())
+    return long.select("column_name", F.col("v").alias("x")).where(F.col("x").isNotNull())
+
+
 def categorical_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     """``(column_name, value)`` for every present categorical value, as text."""
     values = {c.name: X.categorical_text(c.name, c.dtype) for c in cols}
@@ -91,14 +98,37 @@ def temporal_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
 def numeric_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     """``(column_name, ikey, dkey, skey, x, cnt)``: one row per distinct present value.
 
-    The aggregation is partial on the map side, so each task ships at most one row
-    per distinct value it saw; a value held by a third of all rows costs one row.
+    Columns are grouped by key type (integral and boolean as bigint, floating as double,
+    decimal as text), so each aggregate hashes one plain key and the input is scanned
+    once per key type, not once per column. The aggregation is partial on the map side:
+    each task ships one row per distinct value it saw, so a value held by a third of
+    all rows costs one row per task.
     """
-    return (
-        numeric_long(df, cols)
-        .groupBy("column_name", "ikey", "dkey", "skey")
-        .agg(F.first("x").alias("x"), F.count(F.lit(1)).alias("cnt"))
-    )
+    kinds = [
+        ("ikey", T.LongType(), [c for c in cols if ty.is_integral(c.dtype) or ty.is_boolean(c.dtype)], 0),
+        ("dkey", T.DoubleType(), [c for c in cols if ty.is_floating(c.dtype)], 1),
+        ("skey", T.StringType(), [c for c in cols if ty.is_decimal(c.dtype)], 2),
+    ]
+    parts = []
+    for key, key_type, members, idx in kinds:
+        if not members:
+            continue
+        long = _unpivot(df, {c.name: X.exact_key(c.name, c.dtype)[idx] for c in members}, key_type)
+        agg = long.where(F.col("v").isNotNull()).groupBy("column_name", F.col("v").alias(key)).agg(
+            F.count(F.lit(1)).alias("cnt")
+        )
+        parts.append(agg)
+    if not parts:
+        schema = "column_name string, ikey bigint, dkey double, skey string, x double, cnt bigint"
+        return df.sparkSession.createDataFrame([], schema)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    for key, key_type, _, _ in kinds:
+        if key not in out.columns:
+            out = out.withColumn(key, F.lit(None).cast(key_type))
+    x = F.coalesce(F.col("ikey").cast("double"), F.col("dkey"), F.col("skey").cast("double"))
+    return out.select("column_name", "ikey", "dkey", "skey", x.alias("x"), "cnt")
 
 
 def categorical_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:

@@ -5,6 +5,9 @@ aggregation buffer, so one continuous column of a very large table lands in one
 This module finds the same values with three rounds of histogram selection over a
 frequency table ``(keys..., x, weight)``:
 
+Groups small enough (at most ``SINGLE_WINDOW_LIMIT`` distinct values) are ordered in
+one window each. Larger ones go through the selection rounds:
+
 1. Bucket every distinct value by its binary exponent and top 12 mantissa bits, sum the
    weights per bucket and take a running total per group. A group has at most about
    17 million such buckets whatever the data size, and real data occupies few.
@@ -88,37 +91,77 @@ def _locate(buckets: DataFrame, targets: DataFrame, on: list[str], rank: str, ke
     )
 
 
+# Groups with at most this many distinct values are ordered in one window each; larger
+# groups go through the bucketed selection. Either way no task orders more values.
+SINGLE_WINDOW_LIMIT = 1 << 21
+
+
+def _rank_specs(totals: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
+    spec_cols = []
+    for name, p in probs.items():
+        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
+        spec_cols += [
+            F.floor(h).cast("bigint").alias(f"_lo_{name}"),
+            F.ceil(h).cast("bigint").alias(f"_hi_{name}"),
+            (h - F.floor(h)).alias(f"_fr_{name}"),
+        ]
+    return totals.select(*keys, "n", *spec_cols)
+
+
+def _interpolate(specs: DataFrame, values: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
+    out = join_on(specs, values, keys, "left")
+    q_cols = []
+    for name in probs:
+        lo = F.element_at("_at", F.col(f"_lo_{name}"))
+        hi = F.element_at("_at", F.col(f"_hi_{name}"))
+        fr = F.col(f"_fr_{name}")
+        q = F.when(F.col(f"_lo_{name}") == F.col(f"_hi_{name}"), lo).otherwise(lo + fr * (hi - lo))
+        q_cols.append(F.when(~F.isnan(q), q).alias(name))
+    return out.select(*keys, "n", *q_cols)
+
+
+def _collect_ranks(found: DataFrame, keys: list[str]) -> DataFrame:
+    return found.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("_rank"), F.col("_x")))).alias("_at")
+    )
+
+
 def exact_quantiles(
     freq: DataFrame,
     keys: Sequence[str],
     x: str = "x",
     weight: str = "cnt",
     probs: Mapping[str, float] = QUARTILES,
+    single_window_limit: int | None = None,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles per group of a weighted value table.
 
     ``freq`` holds one row per group and distinct value, with ``x`` a non-NaN double
     (infinities allowed) and ``weight`` its positive row count. Returns one row per
     group with ``n`` (the summed weight) and one double column per name in ``probs``.
+
+    One small job first finds the largest number of distinct values in a group. When it
+    is at most ``single_window_limit``, each group's values are ordered in one window;
+    otherwise the three-round bucketed selection keeps every window bounded.
     """
     keys = list(keys)
+    limit = SINGLE_WINDOW_LIMIT if single_window_limit is None else single_window_limit
     base = freq.select(*keys, F.col(x).alias("_x"), F.col(weight).cast("bigint").alias("_w"))
-
-    totals = base.groupBy(*keys).agg(F.sum("_w").alias("n"))
-    spec_cols = []
-    for name, p in probs.items():
-        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        spec_cols += [
-            F.floor(h).cast("bigint").alias(f"_lo_{name}"),
-            F.ceil(h).cast("bigint").alias(f"_hi_{name}"),
-            (h - F.floor(h)).alias(f"_fr_{name}"),
-        ]
-    specs = totals.select(*keys, "n", *spec_cols)
+    sizes = base.groupBy(*keys).agg(F.sum("_w").alias("n"), F.count(F.lit(1)).alias("_d"))
+    widest = sizes.agg(F.max("_d")).first()[0] or 0
+    specs = _rank_specs(sizes.drop("_d"), keys, probs)
     rank_arrays = F.array_distinct(
         F.array(*[F.col(f"_{side}_{name}") for name in probs for side in ("lo", "hi")])
     )
     targets = specs.select(*keys, F.explode(rank_arrays).alias("_rank"))
+    if widest <= limit:
+        found = _locate(_running(base, keys, "_x", "_w"), targets, keys, "_rank", ["_x"])
+        return _interpolate(specs, _collect_ranks(found, keys), keys, probs)
+    return _interpolate(specs, _collect_ranks(_bucketed(base, keys, targets), keys), keys, probs)
+
 
+def _bucketed(base: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
+    """Rows ``(keys, _rank, _x)``: the value at each target rank, by three bucket rounds."""
     # Level 1: coarse buckets over every distinct value.
     lvl1 = (
         base.withColumn("_b1", order_bucket(F.col("_x"), 12))
@@ -146,20 +189,7 @@ def exact_quantiles(
         base.withColumn("_b2", order_bucket(F.col("_x"), 32))
         .transform(lambda d: join_on(d, hot2, [*keys, "_b2"], "left_semi"))
     )
-    t3 = _locate(_running(lvl3, [*keys, "_b2"], "_x", "_w"), t2, [*keys, "_b2"], "_r2", ["_x"])
-
-    values = t3.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("_rank"), F.col("_x")))).alias("_at")
-    )
-    out = join_on(specs, values, keys, "left")
-    q_cols = []
-    for name in probs:
-        lo = F.element_at("_at", F.col(f"_lo_{name}"))
-        hi = F.element_at("_at", F.col(f"_hi_{name}"))
-        fr = F.col(f"_fr_{name}")
-        q = F.when(F.col(f"_lo_{name}") == F.col(f"_hi_{name}"), lo).otherwise(lo + fr * (hi - lo))
-        q_cols.append(F.when(~F.isnan(q), q).alias(name))
-    return out.select(*keys, "n", *q_cols)
+    return _locate(_running(lvl3, [*keys, "_b2"], "_x", "_w"), t2, [*keys, "_b2"], "_r2", ["_x"])
 
 
 def approx_quantiles(

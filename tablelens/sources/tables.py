@@ -40,14 +40,20 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+NAMESPACE_CONF = "spark.tablelens.namespace"
+
+
 def job_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for a job's outputs and state under the shared checkpoint folder.
 
     The same job over the same inputs always gets the same folder, so a rerun resumes
-    or replaces its own earlier output instead of starting a second copy.
+    or replaces its own earlier output instead of starting a second copy. The session
+    setting ``spark.tablelens.namespace`` (default ``default``) keeps separate sets of
+    state apart, for example a trial run beside the production one.
     """
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
     digest = hashlib.sha1("\x00".join(inputs).encode()).hexdigest()[:16]
-    return f"{require_checkpoint_dir(spark)}/tablelens/{job}/{digest}"
+    return f"{require_checkpoint_dir(spark)}/tablelens/{namespace}/{job}/{digest}"
 
 
 class ProfileStore:

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tablelens.functions import expressions as X
 from tablelens.functions import labels as L
-from tablelens.functions import shape as S
 from tablelens.functions import types as ty
 from tablelens.operators import classify as C
 from tablelens.operators import longform as LF
@@ -296,39 +295,9 @@ def running_value_freq(
     return stored.groupBy("column_name", "x").agg(F.max("cnt").alias("cnt"))
 
 
-def weighted_moments(freq: DataFrame, keys: list[str]) -> DataFrame:
-    """Count, mean, variance, deviation, extremes and corrected shape from ``(keys, x, cnt)``."""
-    first = freq.groupBy(*keys).agg(
-        F.sum("cnt").alias("non_null_count"),
-        F.try_divide(F.sum(F.col("cnt") * F.col("x")), F.sum("cnt").cast("double")).alias("_mean"),
-        F.min("x").alias("_min"),
-        F.max("x").alias("_max"),
-    )
-    d = F.col("x") - F.col("_mean")
-    central = join_on(freq, first, keys).groupBy(*keys).agg(
-        F.sum(F.col("cnt") * d * d).alias("_s2"),
-        F.sum(F.col("cnt") * d * d * d).alias("_s3"),
-        F.sum(F.col("cnt") * d * d * d * d).alias("_s4"),
-    )
-    out = join_on(first, central, keys)
-    n = F.col("non_null_count").cast("double")
-    m2, m3, m4 = F.col("_s2") / n, F.col("_s3") / n, F.col("_s4") / n
-    var = F.when(n >= 2, F.try_divide(F.col("_s2"), n - 1))
-    g1 = F.when(m2 > 0, F.try_divide(m3, F.pow(m2, 1.5)))
-    g2 = F.when(m2 > 0, F.try_divide(m4, m2 * m2) - 3)
-    return out.withColumns(
-        {
-            "_var": X.nan_to_null(var),
-            "_std": X.nan_to_null(F.sqrt(var)),
-            "_skew": S.corrected_skewness(g1, F.col("non_null_count")),
-            "_kurt": S.corrected_kurtosis(g2, F.col("non_null_count")),
-        }
-    )
-
-
 def summary_from_freq(freq: DataFrame, keys: list[str]) -> DataFrame:
     """The fourteen-statistic numeric summary per group from an exact frequency table."""
-    moments = weighted_moments(freq, keys)
+    moments = N.weighted_moments(freq, keys)
     q = N.quartile_table(freq, keys)
     counts = N.outlier_counts(freq, q, keys)
     out = join_on(join_on(moments, q.drop("n"), keys, "left"), counts, keys, "left")

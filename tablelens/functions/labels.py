@@ -61,13 +61,18 @@ def modality(mode_count: Column) -> Column:
     )
 
 
+def keyword_pattern(keywords: tuple[str, ...]) -> str:
+    """A Java regular expression matching any keyword literally, anywhere in the text."""
+    return "|".join("\\Q" + kw.lower() + "\\E" for kw in keywords)
+
+
 def ordinal_hit(text: Column, keywords: tuple[str, ...] = ORDINAL_KEYWORDS) -> Column:
-    """True when the lower-cased text contains any keyword as a substring."""
-    low = F.lower(text)
-    hit = F.lit(False)
-    for kw in keywords:
-        hit = hit | low.contains(kw)
-    return hit
+    """True when the lower-cased text contains any keyword as a substring.
+
+    One regular-expression search per value, which reads long texts once rather than
+    once per keyword.
+    """
+    return F.lower(text).rlike(keyword_pattern(keywords))
 
 
 def numeric_kind(non_null: Column, fractional: Column) -> Column:

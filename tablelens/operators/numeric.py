@@ -16,6 +16,7 @@ from tablelens.functions import labels as L
 from tablelens.functions import shape as S
 from tablelens.functions.types import ColumnInfo, numeric_columns
 from tablelens.operators import longform as LF
+from tablelens.operators import quantiles as Qm
 from tablelens.operators.quantiles import QUARTILES, exact_quantiles, join_on
 from tablelens.sources.checkpoint import reuse
 
@@ -88,6 +89,129 @@ def weighted_moments(freq: DataFrame, keys: list[str]) -> DataFrame:
     ).drop("_s2", "_s3", "_s4")
 
 
+def freq_statistics(
+    freq: DataFrame,
+    keys: list[str],
+    probs: dict[str, float] = QUARTILES,
+    listed: int = 5,
+    single_window_limit: int | None = None,
+) -> DataFrame:
+    """Every numeric statistic per group from a frequency table ``(keys..., x, cnt)``.
+
+    Three passes over the table, whatever the number of statistics:
+
+    1. one aggregate: count, distinct values, mean, extremes, fractional count, top count;
+    2. one pass with the group's values in order: central moments, the values at the
+       quantile ranks, the number of modes and the ``listed`` smallest modes;
+    3. one pass counting values strictly outside the unrounded Tukey fences.
+
+    Step 2 orders a group's values in one window only when no group has more than
+    ``single_window_limit`` distinct values (checked by one small job); otherwise the
+    quantiles come from the bucketed selection and the other step-2 statistics from
+    plain aggregates, so no task ever orders an unbounded group. Returns unrounded
+    columns; the ``modes`` list is empty when there are more than ``listed`` modes.
+    """
+    limit = Qm.SINGLE_WINDOW_LIMIT if single_window_limit is None else single_window_limit
+    f = freq.select(*keys, "x", F.col("cnt").cast("bigint").alias("cnt"))
+    first = f.groupBy(*keys).agg(
+        F.sum("cnt").alias("non_null_count"),
+        F.count(F.lit(1)).alias("distinct_count"),
+        F.try_divide(F.sum(F.col("cnt") * F.col("x")), F.sum("cnt").cast("double")).alias("_mean"),
+        F.min("x").alias("_min"),
+        F.max("x").alias("_max"),
+        F.sum(F.when(L.is_fractional(F.col("x")), F.col("cnt")).otherwise(0)).alias("_fractional"),
+        F.max("cnt").alias("mode_frequency"),
+    )
+    specs = Qm._rank_specs(first.withColumnRenamed("non_null_count", "n"), keys, probs).withColumnRenamed(
+        "n", "non_null_count"
+    )
+    # One row per group: materialised once, as both later passes and the result read it.
+    first = reuse(join_on(first, specs.drop("non_null_count"), keys))
+    widest = first.agg(F.max("distinct_count")).first()[0] or 0
+    ranks = [f"_{side}_{name}" for name in probs for side in ("lo", "hi")]
+
+    groups = first.count()
+    at_top = F.col("cnt") == F.col("mode_frequency")
+
+    def central() -> list:
+        d = F.col("x") - F.col("_mean")
+        return [
+            F.sum(F.col("cnt") * d * d).alias("_s2"),
+            F.sum(F.col("cnt") * d * d * d).alias("_s3"),
+            F.sum(F.col("cnt") * d * d * d * d).alias("_s4"),
+            F.count_if(at_top).alias("mode_count"),
+        ]
+
+    if widest <= limit:
+        # Each group's values in one task. The partition count is set explicitly (four per
+        # group, capped at four times the shuffle setting) so that small inputs are not
+        # coalesced into fewer tasks than there are groups.
+        shuffle = int(f.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        parts = max(1, min(max(4 * groups, shuffle), 4 * shuffle))
+        topped = join_on(f, first.select(*keys, "mode_frequency"), keys).repartition(parts, *keys)
+        w = Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ordered = topped.withColumns(
+            {"_cum_end": F.sum("cnt").over(w), "_mode_rank": F.count_if(at_top).over(w)}
+        ).withColumn("_cum_start", F.col("_cum_end") - F.col("cnt"))
+        ordered = join_on(ordered, first.select(*keys, "_mean", *ranks), keys)
+        inside = {r: (F.col("_cum_start") <= F.col(r)) & (F.col(r) < F.col("_cum_end")) for r in ranks}
+        second = ordered.groupBy(*keys).agg(
+            *central(),
+            *[F.max(F.when(inside[r], F.col("x"))).alias(f"_v{r}") for r in ranks],
+            F.array_sort(
+                F.collect_list(F.when(at_top & (F.col("_mode_rank") <= listed), F.col("x")))
+            ).alias("_first_modes"),
+        )
+    else:
+        joined = join_on(f, first.select(*keys, "_mean", "mode_frequency"), keys)
+        second = joined.groupBy(*keys).agg(*central())
+        targets = specs.select(*keys, F.explode(F.array_distinct(F.array(*[F.col(r) for r in ranks]))).alias("_rank"))
+        base = f.select(*keys, F.col("x").alias("_x"), F.col("cnt").alias("_w"))
+        found = Qm._collect_ranks(Qm._bucketed(base, keys, targets), keys)
+        second = join_on(second, found, keys, "left")
+        top_rows = joined.where(at_top)
+        wl = Window.partitionBy(*keys).orderBy("x")
+        smallest = (
+            top_rows.withColumn("_rn", F.row_number().over(wl))
+            .where(F.col("_rn") <= listed)
+            .groupBy(*keys)
+            .agg(F.array_sort(F.collect_list("x")).alias("_first_modes"))
+        )
+        second = join_on(second, smallest, keys, "left")
+    out = join_on(first, second, keys)
+    if widest > limit:
+        out = out.withColumns({f"_v{r}": F.element_at("_at", F.col(r)) for r in ranks}).drop("_at")
+    n = F.col("non_null_count").cast("double")
+    m2, m3, m4 = F.col("_s2") / n, F.col("_s3") / n, F.col("_s4") / n
+    var = F.when(n >= 2, F.try_divide(F.col("_s2"), n - 1))
+    g1 = F.when(m2 > 0, F.try_divide(m3, F.pow(m2, 1.5)))
+    g2 = F.when(m2 > 0, F.try_divide(m4, m2 * m2) - 3)
+    cols = {
+        "_mean": X.nan_to_null(F.col("_mean")),
+        "_var": X.nan_to_null(var),
+        "_std": X.nan_to_null(F.sqrt(var)),
+        "_skew": S.corrected_skewness(g1, F.col("non_null_count")),
+        "_kurt": S.corrected_kurtosis(g2, F.col("non_null_count")),
+        "modes": F.when(F.col("mode_count") <= listed, F.col("_first_modes")).otherwise(
+            F.array().cast("array<double>")
+        ),
+    }
+    for name in probs:
+        lo, hi, fr = F.col(f"_v_lo_{name}"), F.col(f"_v_hi_{name}"), F.col(f"_fr_{name}")
+        q = F.when(F.col(f"_lo_{name}") == F.col(f"_hi_{name}"), lo).otherwise(lo + fr * (hi - lo))
+        cols[name] = X.nan_to_null(q)
+    out = out.withColumns(cols)
+    out = fences_from_quartiles(out) if {"q1", "q3"} <= set(probs) else out
+    drop = [c for c in out.columns if c.startswith(("_lo_", "_hi_", "_fr_", "_v_")) or c in ("_s2", "_s3", "_s4", "_first_modes")]
+    out = reuse(out.drop(*drop))
+    if {"q1", "q3"} <= set(probs):
+        counts = outlier_counts(f, out, keys)
+        out = join_on(out, counts, keys, "left").withColumn(
+            "outlier_count", F.coalesce("outlier_count", F.lit(0).cast("bigint"))
+        )
+    return out
+
+
 def numeric_moments(df: DataFrame, columns: list[str] | None = None, freq: DataFrame | None = None) -> DataFrame:
     """Unrounded moments of each numeric column; all-missing columns keep a row with n = 0.
 
@@ -179,18 +303,17 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFram
 def summary_from_parts(df: DataFrame, cols: list[ColumnInfo], freq: DataFrame | None = None) -> DataFrame:
     """All numeric statistics per column, rounded, ordered by column position."""
     freq = freq if freq is not None else reuse(LF.numeric_freq(df, cols))
-    moments = numeric_moments(df, [c.name for c in cols], freq)
-    q = quartile_table(freq, ["column_name"])
-    counts = outlier_counts(freq, q, ["column_name"])
-    out = moments.join(q.drop("n"), "column_name", "left").join(counts, "column_name", "left")
+    stats = freq_statistics(freq, ["column_name"])
+    out = _base(df, cols).join(stats, "column_name", "left")
 
     def r4(c: str):
         return X.round_half_even(F.col(c), 4)
 
+    n = F.coalesce("non_null_count", F.lit(0).cast("bigint"))
     return out.orderBy("column_position").select(
         "column_name",
         "column_position",
-        "non_null_count",
+        n.alias("non_null_count"),
         r4("_mean").alias("mean"),
         r4("median").alias("median"),
         r4("_std").alias("stddev"),
@@ -203,13 +326,17 @@ def summary_from_parts(df: DataFrame, cols: list[ColumnInfo], freq: DataFrame |
         r4("iqr").alias("iqr"),
         r4("lower_fence").alias("lower_fence"),
         r4("upper_fence").alias("upper_fence"),
-        X.pct(F.coalesce("outlier_count", F.lit(0)), F.col("non_null_count"), empty=None).alias("outlier_pct"),
+        X.pct(F.coalesce("outlier_count", F.lit(0)), n, empty=None).alias("outlier_pct"),
         F.coalesce("outlier_count", F.lit(0).cast("bigint")).alias("outlier_count"),
         r4("_skew").alias("skewness"),
         L.skew_class(F.col("_skew")).alias("skew_class"),
         r4("_kurt").alias("kurtosis"),
         L.kurtosis_class(F.col("_kurt")).alias("kurtosis_class"),
-        F.col("_fractional").alias("fractional_count"),
+        F.coalesce("_fractional", F.lit(0).cast("bigint")).alias("fractional_count"),
+        F.coalesce("distinct_count", F.lit(0).cast("bigint")).alias("distinct_count"),
+        F.coalesce("mode_count", F.lit(0).cast("bigint")).alias("mode_count"),
+        F.coalesce("mode_frequency", F.lit(0).cast("bigint")).alias("mode_frequency"),
+        F.coalesce("modes", F.array().cast("array<double>")).alias("modes"),
     )
 
 

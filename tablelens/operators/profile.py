@@ -77,15 +77,11 @@ NUMERIC_FIELDS = [
 
 
 def _numeric_part(df: DataFrame, cols: list[ty.ColumnInfo]) -> DataFrame:
-    freq = reuse(LF.numeric_freq(df, cols))
-    summary = N.summary_from_parts(df, cols, freq)
-    modes = N.modes_from_freq(freq, ["column_name"])
-    distinct = freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
-    out = summary.join(modes, "column_name", "left").join(distinct, "column_name", "left")
-    return out.select(
+    summary = N.summary_from_parts(df, cols)
+    return summary.select(
         "column_name",
         "distinct_count",
-        *[c for c in NUMERIC_FIELDS if c not in ("modality",)],
+        *[c for c in NUMERIC_FIELDS if c != "modality"],
         L.modality(F.col("mode_count")).alias("modality"),
     )
 

@@ -38,9 +38,16 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once for several consumers.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder; otherwise
-    falls back to a disk-backed cache, whose lost blocks Spark recomputes from lineage.
+    Uses a reliable checkpoint when the session has a checkpoint folder. Writing a
+    checkpoint runs the plan a second time after the first job, so the rows are cached
+    for the length of the write and released once the files exist. Without a
+    checkpoint folder it falls back to a disk-backed cache, whose lost blocks Spark
+    recomputes from lineage.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cached.checkpoint(eager=True)
+        finally:
+            cached.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -90,3 +90,40 @@ def test_sketch_rank_error_within_one_percent(spark):
         below = sum(1 for v in srt if v < r[name])
         above = sum(1 for v in srt if v > r[name])
         assert below <= p * n + 0.01 * n and above <= (1 - p) * n + 0.01 * n
+
+
+def test_both_paths_of_freq_statistics_agree(spark):
+    from tablelens.operators.numeric import freq_statistics
+
+    rnd = random.Random(19)
+    groups = {
+        "skewed": [rnd.choice([1.0, 1.0, 1.0, 2.0]) for _ in range(2000)] + [rnd.expovariate(0.1) for _ in range(300)],
+        "unique": [float(i) for i in range(300)],
+        "ties": [1.0, 1.0, 2.0, 2.0, 3.0, 3.0, 9.0],
+        "with_inf": [1.0, 2.0, 3.0, float("inf")],
+        "single": [4.0],
+    }
+    rows = [(g, x) for g, xs in groups.items() for x in xs]
+    df = spark.createDataFrame(rows, "g string, x double")
+    freq = df.groupBy("g", "x").agg(F.count(F.lit(1)).alias("cnt"))
+    fields = ["non_null_count", "distinct_count", "q1", "median", "q3", "lower_fence", "upper_fence",
+              "outlier_count", "mode_count", "mode_frequency", "modes", "_min", "_max"]
+    windowed = {r["g"]: r for r in freq_statistics(freq, ["g"]).collect()}
+    bucketed = {r["g"]: r for r in freq_statistics(freq, ["g"], single_window_limit=0).collect()}
+    for g, xs in groups.items():
+        for f in fields:
+            assert windowed[g][f] == bucketed[g][f], (g, f)
+        for f in ("_mean", "_var", "_skew", "_kurt"):
+            a, b = windowed[g][f], bucketed[g][f]
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12), (g, f)
+        assert windowed[g]["median"] == brute(xs, 0.5)
+        counts = {}
+        for x in xs:
+            counts[x] = counts.get(x, 0) + 1
+        top = max(counts.values())
+        modes = sorted(x for x, c in counts.items() if c == top)
+        assert windowed[g]["mode_count"] == len(modes)
+        assert windowed[g]["modes"] == (modes if len(modes) <= 5 else [])
+        q1, q3 = brute(xs, 0.25), brute(xs, 0.75)
+        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+        assert windowed[g]["outlier_count"] == sum(1 for x in xs if x < lo or x > hi)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablelens.functions import expressions as X
 from tablelens.functions import labels as L
 from tablelens.functions import shape as S
-from tablelens.functions.types import ColumnInfo, numeric_columns
+from tablelens.functions.types import ColumnInfo, is_floating, numeric_columns
 from tablelens.operators import longform as LF
 from tablelens.operators import quantiles as Qm
 from tablelens.operators.quantiles import QUARTILES, exact_quantiles, join_on
@@ -423,17 +423,36 @@ def outliers(df: DataFrame, column: str, keep: list[str] | None = None) -> DataF
     """Rows whose ``column`` lies strictly outside its Tukey fences, with ``side``.
 
     Fences come from the exact quartiles of all present values; rows with a missing
-    value never appear; repeated rows appear as often as they occur. The one-row fence
-    table is joined by broadcast, so the row scan is a single map-only pass.
+    value never appear; repeated rows appear as often as they occur. The fences are one
+    row of two numbers, fetched once and applied as literal bounds, so the row pass is a
+    map-only scan whose filter Spark pushes into the Parquet reader.
     """
     cols = numeric_columns(df, [column], strict=True)
     c = cols[0]
-    fences = quartile_table(reuse(LF.numeric_freq(df, cols)), ["column_name"]).select(
-        F.col("column_name").alias("_fence_key"), "lower_fence", "upper_fence"
-    )
+    fences = quartile_table(reuse(LF.numeric_freq(df, cols)), ["column_name"]).select("lower_fence", "upper_fence").first()
     keep = list(df.columns) if keep is None else keep
+    lo = fences["lower_fence"] if fences is not None else None
+    hi = fences["upper_fence"] if fences is not None else None
     x = X.present_double(c.name, c.dtype)
-    rows = df.select(*[X.col(k).alias(k) for k in keep], x.alias("_x"), F.lit(c.name).alias("_fence_key"))
-    joined = rows.join(F.broadcast(fences), "_fence_key")
-    side = F.when(F.col("_x") < F.col("lower_fence"), "low").when(F.col("_x") > F.col("upper_fence"), "high")
-    return joined.withColumn("side", side).where(F.col("side").isNotNull()).select(*keep, "side", "lower_fence", "upper_fence")
+    rows = df.select(*[X.col(k).alias(k) for k in keep], x.alias("_x"))
+    if lo is None or hi is None:
+        return rows.where(F.lit(False)).select(
+            *keep, F.lit(None).cast("string").alias("side"),
+            F.lit(None).cast("double").alias("lower_fence"), F.lit(None).cast("double").alias("upper_fence"),
+        )
+    low, high = F.col("_x") < F.lit(lo), F.col("_x") > F.lit(hi)
+    if is_floating(c.dtype):
+        # The raw comparison is its own conjunct so the Parquet reader can use it;
+        # NaN, which Spark orders above every number, is excluded separately.
+        raw = X.col(c.name)
+        rows = df.where(((raw < F.lit(lo)) | (raw > F.lit(hi))) & ~F.isnan(raw)).select(
+            *[X.col(k).alias(k) for k in keep], x.alias("_x")
+        )
+    else:
+        rows = rows.where(low | high)
+    return rows.select(
+        *keep,
+        F.when(low, "low").otherwise("high").alias("side"),
+        F.lit(lo).cast("double").alias("lower_fence"),
+        F.lit(hi).cast("double").alias("upper_fence"),
+    )

@@ -40,7 +40,11 @@ def column_frame(spark: SparkSession, cols: list[ColumnInfo]) -> DataFrame:
     return spark.createDataFrame(rows, COLUMN_FRAME_SCHEMA)
 
 
-def _unpivot(df: DataFrame, values: dict[str, object], value_type: T.DataType) -> DataFrame:
+def unpivot_values(df: DataFrame, values: dict[str, object], value_type: T.DataType) -> DataFrame:
+    """``(column_name, v)``: one row per input row and named expression, by ``unpivot``.
+
+    ``values`` maps each output column name to an expression of type ``value_type``.
+    """
     if not values:
         spark = df.sparkSession
         schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("v", value_type)])
@@ -70,28 +74,28 @@ def numeric_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
             T.StructField("x", T.DoubleType()),
         ]
     )
-    long = _unpivot(df, values, vtype)
+    long = unpivot_values(df, values, vtype)
     return long.select("column_name", "v.*").where(F.col("x").isNotNull())
 
 
 def numeric_values_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     """``(column_name, x)`` for every present numeric value, as a double."""
     values = {c.name: X.present_double(c.name, c.dtype) for c in cols}
-    long = _unpivot(df, values, T.DoubleType())
+    long = unpivot_values(df, values, T.DoubleType())
     return long.select("column_name", F.col("v").alias("x")).where(F.col("x").isNotNull())
 
 
 def categorical_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     """``(column_name, value)`` for every present categorical value, as text."""
     values = {c.name: X.categorical_text(c.name, c.dtype) for c in cols}
-    long = _unpivot(df, values, T.StringType())
+    long = unpivot_values(df, values, T.StringType())
     return long.select("column_name", F.col("v").alias("value")).where(F.col("value").isNotNull())
 
 
 def temporal_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     """``(column_name, t)`` for every present time value, as ``timestamp_ntz``."""
     values = {c.name: X.utc_wall_clock(c.name, c.dtype) for c in cols}
-    long = _unpivot(df, values, T.TimestampNTZType())
+    long = unpivot_values(df, values, T.TimestampNTZType())
     return long.select("column_name", F.col("v").alias("t")).where(F.col("t").isNotNull())
 
 
@@ -113,7 +117,7 @@ def numeric_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     for key, key_type, members, idx in kinds:
         if not members:
             continue
-        long = _unpivot(df, {c.name: X.exact_key(c.name, c.dtype)[idx] for c in members}, key_type)
+        long = unpivot_values(df, {c.name: X.exact_key(c.name, c.dtype)[idx] for c in members}, key_type)
         agg = long.where(F.col("v").isNotNull()).groupBy("column_name", F.col("v").alias(key)).agg(
             F.count(F.lit(1)).alias("cnt")
         )
@@ -140,6 +144,3 @@ def temporal_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     """``(column_name, t, cnt)``: one row per distinct present time."""
     return temporal_long(df, cols).groupBy("column_name", "t").agg(F.count(F.lit(1)).alias("cnt"))
 
-
-def numeric_cols(df: DataFrame, columns: list[str] | None = None, strict: bool = False) -> list[ColumnInfo]:
-    return ty.numeric_columns(df, columns, strict=strict)

@@ -53,42 +53,6 @@ def moments_from_long(long: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def weighted_moments(freq: DataFrame, keys: list[str]) -> DataFrame:
-    """The same moments from a frequency table ``(keys..., x, cnt)``, in two passes.
-
-    The first pass finds count, mean and extremes; the second sums weighted central
-    powers around that mean, which keeps the variance and shape accurate.
-    """
-    first = freq.groupBy(*keys).agg(
-        F.sum("cnt").alias("non_null_count"),
-        F.try_divide(F.sum(F.col("cnt") * F.col("x")), F.sum("cnt").cast("double")).alias("_mean"),
-        F.min("x").alias("_min"),
-        F.max("x").alias("_max"),
-        F.sum(F.when(L.is_fractional(F.col("x")), F.col("cnt")).otherwise(0)).alias("_fractional"),
-    )
-    d = F.col("x") - F.col("_mean")
-    central = join_on(freq.select(*keys, "x", "cnt"), first.select(*keys, "_mean"), keys).groupBy(*keys).agg(
-        F.sum(F.col("cnt") * d * d).alias("_s2"),
-        F.sum(F.col("cnt") * d * d * d).alias("_s3"),
-        F.sum(F.col("cnt") * d * d * d * d).alias("_s4"),
-    )
-    out = join_on(first, central, keys)
-    n = F.col("non_null_count").cast("double")
-    m2, m3, m4 = F.col("_s2") / n, F.col("_s3") / n, F.col("_s4") / n
-    var = F.when(n >= 2, F.try_divide(F.col("_s2"), n - 1))
-    g1 = F.when(m2 > 0, F.try_divide(m3, F.pow(m2, 1.5)))
-    g2 = F.when(m2 > 0, F.try_divide(m4, m2 * m2) - 3)
-    return out.withColumns(
-        {
-            "_mean": X.nan_to_null(F.col("_mean")),
-            "_var": X.nan_to_null(var),
-            "_std": X.nan_to_null(F.sqrt(var)),
-            "_skew": S.corrected_skewness(g1, F.col("non_null_count")),
-            "_kurt": S.corrected_kurtosis(g2, F.col("non_null_count")),
-        }
-    ).drop("_s2", "_s3", "_s4")
-
-
 def freq_statistics(
     freq: DataFrame,
     keys: list[str],
@@ -212,17 +176,13 @@ def freq_statistics(
     return out
 
 
-def numeric_moments(df: DataFrame, columns: list[str] | None = None, freq: DataFrame | None = None) -> DataFrame:
+def numeric_moments(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Unrounded moments of each numeric column; all-missing columns keep a row with n = 0.
 
-    With a frequency table at hand the moments are read from it; otherwise one
-    aggregate scan over the values computes them.
+    One aggregate scan over the values: each task ships one buffer row per column.
     """
     cols = numeric_columns(df, columns)
-    if freq is not None:
-        stats = weighted_moments(freq, ["column_name"])
-    else:
-        stats = moments_from_long(LF.numeric_values_long(df, cols), ["column_name"])
+    stats = moments_from_long(LF.numeric_values_long(df, cols), ["column_name"])
     out = _base(df, cols).join(stats, "column_name", "left")
     return out.withColumn("non_null_count", F.coalesce("non_null_count", F.lit(0).cast("bigint")))
 

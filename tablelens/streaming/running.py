@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablelens.functions import expressions as X
 from tablelens.functions import labels as L
@@ -26,7 +27,6 @@ from tablelens.functions import types as ty
 from tablelens.operators import classify as C
 from tablelens.operators import longform as LF
 from tablelens.operators import numeric as N
-from tablelens.operators.quantiles import join_on
 from tablelens.streaming.source import (
     overwrite_table,
     read_or_empty,
@@ -110,7 +110,7 @@ def running_column_counts(spark: SparkSession, path: str, state: str, max_files:
     run_available(present, counts_sink, f"{state}/checkpoint_present", "complete")
 
     values = {c.name: _scalar_text_key(c) for c in cols}
-    long = LF._unpivot(stream_table(spark, path, max_files), values, ty.T.StringType())
+    long = LF.unpivot_values(stream_table(spark, path, max_files), values, T.StringType())
     keys = long.select("column_name", F.col("v").alias("key")).where(F.col("key").isNotNull())
     first_seen = keys.dropDuplicates(["column_name", "key"])
 
@@ -135,7 +135,7 @@ def running_column_counts(spark: SparkSession, path: str, state: str, max_files:
 def _numeric_stream_long(spark: SparkSession, path: str, columns: list[str], max_files: int | None) -> DataFrame:
     cols = ty.numeric_columns(spark.read.parquet(path), columns, strict=True)
     values = {c.name: X.present_double(c.name, c.dtype) for c in cols}
-    long = LF._unpivot(stream_table(spark, path, max_files), values, ty.T.DoubleType())
+    long = LF.unpivot_values(stream_table(spark, path, max_files), values, T.DoubleType())
     return long.select("column_name", F.col("v").alias("x"))
 
 
@@ -297,10 +297,7 @@ def running_value_freq(
 
 def summary_from_freq(freq: DataFrame, keys: list[str]) -> DataFrame:
     """The fourteen-statistic numeric summary per group from an exact frequency table."""
-    moments = N.weighted_moments(freq, keys)
-    q = N.quartile_table(freq, keys)
-    counts = N.outlier_counts(freq, q, keys)
-    out = join_on(join_on(moments, q.drop("n"), keys, "left"), counts, keys, "left")
+    out = N.freq_statistics(freq, keys)
 
     def r4(c: str) -> F.Column:
         return X.round_half_even(F.col(c), 4)
@@ -308,7 +305,7 @@ def summary_from_freq(freq: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(
         *keys,
         "non_null_count",
-        X.nan_to_null(r4("_mean")).alias("mean"),
+        r4("_mean").alias("mean"),
         r4("median").alias("median"),
         r4("_std").alias("stddev"),
         r4("_min").alias("min_value"),
@@ -318,8 +315,8 @@ def summary_from_freq(freq: DataFrame, keys: list[str]) -> DataFrame:
         r4("iqr").alias("iqr"),
         r4("lower_fence").alias("lower_fence"),
         r4("upper_fence").alias("upper_fence"),
-        X.pct(F.coalesce("outlier_count", F.lit(0)), F.col("non_null_count"), empty=None).alias("outlier_pct"),
-        F.coalesce("outlier_count", F.lit(0).cast("bigint")).alias("outlier_count"),
+        X.pct(F.col("outlier_count"), F.col("non_null_count"), empty=None).alias("outlier_pct"),
+        "outlier_count",
         r4("_skew").alias("skewness"),
         r4("_kurt").alias("kurtosis"),
     )

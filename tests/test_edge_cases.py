@@ -259,3 +259,20 @@ def test_rounding_is_half_even_on_the_double(spark):
     got = [r[0] for r in df.select(round_half_even(F.col("v"), 2)).collect()]
     assert got == [0.57, 0.12, 0.0]
     assert math.copysign(1.0, got[2]) == 1.0
+
+
+def test_unpivot_values_keeps_every_row_and_name(spark):
+    from tablelens.operators import longform as LF
+
+    schema = "a double, b double, c string"
+    rows = [(1.0, None, "x"), (None, float("nan"), None), (1.0, 2.0, "x")]
+    df = spark.createDataFrame(rows, schema)
+    long = LF.unpivot_values(df, {"a": F.col("a"), "b": F.col("b")}, T.DoubleType())
+    got = sorted(((r["column_name"], r["v"]) for r in long.collect()), key=repr)
+    want = sorted([("a", 1.0), ("a", None), ("a", 1.0), ("b", None), ("b", float("nan")), ("b", 2.0)], key=repr)
+    assert len(got) == len(rows) * 2
+    assert [g[0] for g in got] == [w[0] for w in want]
+    for (_, g), (_, w) in zip(got, want):
+        assert (g is None and w is None) or (math.isnan(g) and math.isnan(w)) or g == w
+    empty = LF.unpivot_values(df, {}, T.StringType())
+    assert empty.columns == ["column_name", "v"] and empty.count() == 0

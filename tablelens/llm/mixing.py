@@ -9,7 +9,7 @@ aggregates and column expressions.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -19,25 +19,26 @@ from tablelens.llm.sampling import bounded_sample
 from tablelens.sources.checkpoint import reuse
 
 #: Words by which each domain is known, and labelled texts from which they are chosen.
-MARKERS_PER_DOMAIN = 8
+MARKERS_PER_DOMAIN = 20
 SAMPLE_ROWS = 4000
 
 
-def word_count(text: Column) -> Column:
-    """Number of words; null counts as none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def words_of(text: Column) -> Column:
+    """Words of a text in order; none if it is null."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return F.coalesce(F.array_remove(F.split(text, " "), ""), F.array().cast("array<string>"))
 
 
-def _holds(text: Column, words: list[str]) -> Column:
-    """For each word, 1 if the text has it between two blanks in either letter case, else 0."""
-    return F.array(*(F.coalesce(F.lower(text).contains(f" {word} "), F.lit(False)).cast("int") for word in words))
+def word_count(text: Column) -> Column:
+    """Number of words; null counts as none."""
+    return F.size(words_of(text)).cast("long")
 
 
 def _marker_words(sample: DataFrame) -> list[str]:
     """Words found in the largest share of one domain's texts compared with the others'."""
     sizes = sample.groupBy("domain").agg(F.count("*").alias("texts"))
-    words = sample.select("domain", F.explode(F.array_distinct(F.split(F.lower("text"), " "))).alias("word"))
-    words = words.where("word rlike '^[^\\\\s]+$'")
+    words = sample.select("domain", F.explode(F.array_distinct(words_of(F.lower("text")))).alias("word"))
     shares = words.groupBy("domain", "word").agg(F.count("*").alias("n")).join(sizes, "domain")
     shares = shares.select("domain", "word", (F.col("n") / F.col("texts")).alias("share"))
     total = shares.groupBy("word").agg(F.sum("share").alias("total"), F.max("share").alias("most"), F.max_by("domain", F.struct("share", "domain")).alias("domain"))
@@ -70,15 +71,17 @@ def mixing_rates(
     known = labelled.select(F.col(id_column).alias("id"), F.col(text).cast("string").alias("text"), F.col(domain).cast("string").alias("domain"))
     sample = reuse(bounded_sample(known.where("text is not null and domain is not null"), F.col("id"), SAMPLE_ROWS))
     words = _marker_words(sample)
-    counts = [F.sum(F.col("holds")[i]).alias(f"w{i}") for i in range(len(words))]
-    found = sample.select("domain", _holds(F.col("text"), words).alias("holds")).groupBy("domain").agg(F.count("*").alias("texts"), *counts).orderBy("domain").collect()
+    markers = F.array(*map(F.lit, words)).cast("array<string>")
+    counts = [F.count_if(F.array_contains("holds", word)).alias(f"w{i}") for i, word in enumerate(words)]
+    found = sample.select("domain", F.array_intersect(words_of(F.lower("text")), markers).alias("holds")).groupBy("domain").agg(F.count("*").alias("texts"), *counts).orderBy("domain").collect()
     names = [row["domain"] for row in found]
     if missing := {name for name, weight in targets.items() if weight > 0} - set(names):
         if plain.isEmpty():
             return plain.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_tokens"), F.create_map(F.lit(""), F.lit(0.0)).alias("domain_weights"), F.lit(1.0).alias("rate"))
         raise ValueError(f"no labelled text of {sorted(missing)}")
-    rows = reuse(plain.select("id", word_count(F.col("text")).alias("n_tokens"), _holds(F.col("text"), words).alias("holds")))
-    rows = reuse(rows.select("id", "n_tokens", _chances(found, len(words)).alias("chances")))
+    read = lambda words: F.struct(F.size(words).cast("long").alias("n_tokens"), F.array_intersect(words, markers).alias("holds"))
+    rows = plain.select("id", _once(words_of(F.lower("text")), read).alias("read")).select("id", "read.*")
+    rows = reuse(rows.select("id", "n_tokens", _chances(found, words).alias("chances")))
 
     wanted = [max(targets.get(name, 0.0), 0.0) for name in names]
     wanted = [weight / (sum(wanted) or 1.0) for weight in wanted]
@@ -103,19 +106,23 @@ def mixing_rates(
     return rows.select(F.col("id").alias(id_column), "n_tokens", weights.alias("domain_weights"), rate.alias("rate"))
 
 
-def _chances(found: list[Row], words: int) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out a single time."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _chances(found: list[Row], words: list[str]) -> Column:
     """Chance of each domain by the marker words that a text holds, as smoothed Naive Bayes."""
+    if not found or not words:
+        return F.array(*(F.lit(1 / len(found)) for _ in found)).cast("array<double>")
     total = sum(row["texts"] for row in found)
-    scores = []
-    for row in found:
-        seen = [row[f"w{i}"] + 0.5 for i in range(words)]
-        logs = F.array(*(F.lit(math.log(x / sum(seen))) for x in seen))
-        held = F.zip_with("holds", logs, lambda has, log: has * log)
-        scores.append(F.aggregate(held, F.lit(math.log(row["texts"] / total)), lambda a, b: a + b))
-    if not scores:
-        return F.array().cast("array<double>")
-    parts = F.transform(F.array(*scores), lambda x: F.struct(x.alias("score")))
-    return F.transform(parts, lambda x: 1 / F.aggregate(parts, F.lit(0.0), lambda a, y: a + F.exp(F.least(y["score"] - x["score"], F.lit(700.0)))))
+    seen = np.array([[row[f"w{i}"] + 0.5 for i in range(len(words))] for row in found])
+    logs = np.log(seen / seen.sum(1, keepdims=True))
+    table = F.create_map(*(x for i, word in enumerate(words) for x in (F.lit(word), F.lit(logs[:, i].tolist()))))
+    prior = F.lit([math.log(row["texts"] / total) for row in found])
+    scores = F.aggregate("holds", prior, lambda sums, word: F.zip_with(sums, table[word], lambda a, b: a + b))
+    against = lambda all, x: F.aggregate(all, F.lit(0.0), lambda a, y: a + F.exp(F.least(y - x, F.lit(700.0))))
+    return _once(scores, lambda all: F.transform(all, lambda x: 1 / against(all, x)))
 
 
 def _rate(slopes: list[list[float]]) -> Column:

@@ -16,6 +16,8 @@ from tablelens.llm.passages import remove_repeated_passages
 
 from tablelens.llm.quality import fit_quality_model, score_quality
 from tablelens.llm.shingles import similar_text_groups
+from tablelens.llm.suffix_tree import score_texts
+from tablelens.llm.vectors import near_duplicate_vectors, top_products
 
 #: Share of words that each language is to have in a training mix.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -77,3 +79,20 @@ def language_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate at which to take each document so that languages reach their target shares of words."""
     documents = table(spark, data_dir, "documents")
     return mixing_rates(documents, documents, LANGUAGE_TARGETS, domain="lang")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model scores of each document, learnt from nine folds in ten."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (fold(10) != 0).alias("learn"))
+    scored = score_texts(documents)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten embeddings with the greatest inner product for every hundredth embedding."""
+    return top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.95 or more."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"), least=0.95)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablelens.llm.language import fit_language_model, identify_language
 from tablelens.llm.mixing import mixing_rates, word_count
 from tablelens.llm.packing import pack_sequences
+from tablelens.llm.pages import extract_main_text, fit_page_model
 from tablelens.llm.passages import remove_repeated_passages
 
 from tablelens.llm.quality import fit_quality_model, score_quality
@@ -96,3 +97,9 @@ def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.95 or more."""
     return near_duplicate_vectors(table(spark, data_dir, "embeddings"), least=0.95)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, fit_page_model(pages)).select("page_id", "url", "text", "n_chars")

@@ -31,7 +31,9 @@ def _facts_exprs(c: ColumnInfo, keywords: tuple[str, ...]) -> list[Column]:
     out = [F.count_if(X.is_missing(c.name, c.dtype)).alias(f"_miss{p}")]
     if c.family == ty.NUMERIC and (ty.is_floating(c.dtype) or ty.is_decimal(c.dtype)):
         x = X.present_double(c.name, c.dtype)
-        out.append(F.count_if(x.isNotNull() & L.is_fractional(x)).alias(f"_frac{p}"))
+        # A decimal is tested as it is: as a double it could lose its fraction.
+        fractional = X.col(c.name) % 1 != 0 if ty.is_decimal(c.dtype) else L.is_fractional(x)
+        out.append(F.count_if(x.isNotNull() & fractional).alias(f"_frac{p}"))
     if c.family == ty.CATEGORICAL and (ty.is_string(c.dtype) or ty.is_binary(c.dtype)):
         text = X.categorical_text(c.name, c.dtype)
         out.append(F.count_if(text.isNotNull() & L.ordinal_hit(text, keywords)).alias(f"_ord{p}"))

@@ -145,6 +145,9 @@ def freq_statistics(
     out = join_on(first, second, keys)
     if widest > limit:
         out = out.withColumns({f"_v{r}": F.element_at("_at", F.col(r)) for r in ranks}).drop("_at")
+    # The mean of equal values can miss them by one bit; their spread is zero all the same.
+    constant = (F.col("_min") == F.col("_max")) & (F.abs("_min") < float("inf"))
+    out = out.withColumn("_s2", F.when(constant, 0.0).otherwise(F.col("_s2")))
     n = F.col("non_null_count").cast("double")
     m2, m3, m4 = F.col("_s2") / n, F.col("_s3") / n, F.col("_s4") / n
     var = F.when(n >= 2, F.try_divide(F.col("_s2"), n - 1))
@@ -188,13 +191,16 @@ def numeric_moments(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def fences_from_quartiles(q: DataFrame) -> DataFrame:
-    """Add ``iqr`` and the unrounded Tukey fences to a table with ``q1`` and ``q3``."""
+    """Add ``iqr`` and the unrounded Tukey fences to a table with ``q1`` and ``q3``.
+
+    With both quartiles at the same infinity there are no fences, and nothing lies outside.
+    """
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns(
         {
             "iqr": iqr,
-            "lower_fence": F.col("q1") - F.lit(1.5) * iqr,
-            "upper_fence": F.col("q3") + F.lit(1.5) * iqr,
+            "lower_fence": X.nan_to_null(F.col("q1") - F.lit(1.5) * iqr),
+            "upper_fence": X.nan_to_null(F.col("q3") + F.lit(1.5) * iqr),
         }
     )
 

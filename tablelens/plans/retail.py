@@ -24,7 +24,7 @@ from tablelens.operators import profile as P
 from tablelens.operators import temporal as Tm
 from tablelens.operators.joined import missing_after_left_join
 from tablelens.operators.quantiles import approx_quantiles
-from tablelens.sources.tables import ProfileStore, job_folder, read_table, table_path, write_table
+from tablelens.sources.tables import ProfileStore, has_table, job_folder, read_table, table_path, write_table
 
 RETAIL_TABLES = ["purchases", "survey_responses", "products", "stores"]
 
@@ -303,10 +303,12 @@ def profile_store_path(spark: SparkSession, data_dir: str, job: str) -> str:
 
 def refresh_catalog(spark: SparkSession, data_dir: str, tables: list[str], store_path: str) -> DataFrame:
     """Refresh the stored diagnosis of ``tables``: each table's rows are replaced whole,
-    other tables' rows stay as they were, and a rerun after a stop rewrites the same
+    rows of other tables and of those no longer in ``data_dir`` stay as they were, and a rerun after a stop rewrites the same
     partitions without duplicates."""
     store = ProfileStore(spark, store_path)
     for t in tables:
+        if not has_table(spark, data_dir, t):
+            continue
         rows = _catalog_rows(read_table(spark, data_dir, t)).withColumn("table_name", F.lit(t))
         store.upsert(rows)
     return store.read().select(

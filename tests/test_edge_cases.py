@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tablelens.operators import missing as M
 from tablelens.operators import numeric as N
 from tablelens.operators import profile as P
 from tablelens.operators import temporal as Tm
+from tablelens.plans import retail
 
 
 def one_column(spark, values, dtype=T.DoubleType(), name="x"):
@@ -276,3 +278,31 @@ def test_unpivot_values_keeps_every_row_and_name(spark):
         assert (g is None and w is None) or (math.isnan(g) and math.isnan(w)) or g == w
     empty = LF.unpivot_values(df, {}, T.StringType())
     assert empty.columns == ["column_name", "v"] and empty.count() == 0
+
+
+def test_constant_column_whose_mean_is_inexact(spark):
+    s = summary(spark, [0.1, 0.1, 0.1])
+    assert s["stddev"] == 0.0 and s["skewness"] is None and s["kurtosis"] is None
+
+
+def test_infinite_quartiles_have_no_outliers(spark):
+    infinity = float("inf")
+    for values in ([infinity], [1.0] + [infinity] * 9):
+        df = one_column(spark, values)
+        assert N.outlier_share(df).first()["outlier_count"] == 0
+        assert N.outliers(df, "x").count() == 0
+        assert N.numeric_summary(df).first()["outlier_pct"] == 0.0
+
+
+def test_wide_decimal_keeps_its_fraction(spark):
+    df = one_column(spark, [Decimal("12345678901234567.25")], T.DecimalType(20, 2))
+    assert C.diagnose(df).first()["variable_type"] == "numeric_continuous"
+
+
+def test_catalog_keeps_rows_of_a_dropped_table(spark, scratch_dir):
+    for folder, tables in (("all", ["a", "b"]), ("fewer", ["a"])):
+        for name in tables:
+            spark.range(3 if folder == "all" else 5).write.parquet(f"{scratch_dir}/{folder}/{name}.parquet")
+    retail.refresh_catalog(spark, f"{scratch_dir}/all", ["a", "b"], f"{scratch_dir}/store")
+    rows = retail.refresh_catalog(spark, f"{scratch_dir}/fewer", ["a", "b"], f"{scratch_dir}/store").collect()
+    assert {r["table_name"]: r["row_count"] for r in rows} == {"a": 5, "b": 3}

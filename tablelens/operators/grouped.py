@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from tablelens.functions import expressions as X
 from tablelens.functions.types import numeric_columns
 from tablelens.operators.numeric import outlier_counts, quartile_table
-from tablelens.operators.quantiles import approx_quantiles, join_on
-from tablelens.sources.checkpoint import reuse
+from tablelens.operators.quantiles import approx_quantiles, by_range, join_on
 
 
 def _long(df: DataFrame, by: list[str], column: str) -> DataFrame:
@@ -33,7 +32,7 @@ def grouped_numeric_summary(df: DataFrame, by: list[str], column: str) -> DataFr
         F.avg("x").alias("_mean"),
         F.stddev_samp("x").alias("_std"),
     )
-    freq = reuse(long.where(F.col("x").isNotNull()).groupBy(*by, "x").agg(F.count(F.lit(1)).alias("cnt")))
+    freq = by_range(long.where(F.col("x").isNotNull()).groupBy(*by, "x").agg(F.count(F.lit(1)).alias("cnt")), by)
     q = quartile_table(freq, by)
     oc = outlier_counts(freq, q, by)
     out = join_on(join_on(stats, q.drop("n"), by, "left"), oc, by, "left")

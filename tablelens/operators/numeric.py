@@ -16,8 +16,17 @@ from tablelens.functions import labels as L
 from tablelens.functions import shape as S
 from tablelens.functions.types import ColumnInfo, is_floating, numeric_columns
 from tablelens.operators import longform as LF
-from tablelens.operators import quantiles as Qm
-from tablelens.operators.quantiles import QUARTILES, exact_quantiles, join_on
+from tablelens.operators.quantiles import (
+    QUARTILES,
+    RANGE,
+    by_range,
+    exact_quantiles,
+    interpolated,
+    join_on,
+    rank_columns,
+    up_to_here,
+    values_at_ranks,
+)
 from tablelens.sources.checkpoint import reuse
 
 SUMMARY_COLUMNS = [
@@ -54,97 +63,62 @@ def moments_from_long(long: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def freq_statistics(
-    freq: DataFrame,
-    keys: list[str],
-    probs: dict[str, float] = QUARTILES,
-    listed: int = 5,
-    single_window_limit: int | None = None,
+    freq: DataFrame, keys: list[str], probs: dict[str, float] = QUARTILES, listed: int = 5
 ) -> DataFrame:
-    """Every numeric statistic per group from a frequency table ``(keys..., x, cnt)``.
+    """Every numeric statistic per group of a table ``(keys..., x, cnt)`` made by ``by_range``.
 
-    Three passes over the table, whatever the number of statistics:
+    Three passes over the table, whatever its size and the number of statistics:
 
-    1. one aggregate: count, distinct values, mean, extremes, fractional count, top count;
-    2. one pass with the group's values in order: central moments, the values at the
-       quantile ranks, the number of modes and the ``listed`` smallest modes;
-    3. one pass counting values strictly outside the unrounded Tukey fences.
+    1. totals per group and value range, from which a window over these few rows gives each
+       group's count, distinct values, mean, extremes, fractional count and top count;
+    2. with each range's values in order: central moments, the values at the quantile ranks,
+       the number of modes and the ``listed`` smallest modes;
+    3. the number of values strictly outside the unrounded Tukey fences.
 
-    Step 2 orders a group's values in one window only when no group has more than
-    ``single_window_limit`` distinct values (checked by one small job); otherwise the
-    quantiles come from the bucketed selection and the other step-2 statistics from
-    plain aggregates, so no task ever orders an unbounded group. Returns unrounded
-    columns; the ``modes`` list is empty when there are more than ``listed`` modes.
+    Returns unrounded columns; the ``modes`` list is empty when there are more than
+    ``listed`` modes.
     """
-    limit = Qm.SINGLE_WINDOW_LIMIT if single_window_limit is None else single_window_limit
-    f = freq.select(*keys, "x", F.col("cnt").cast("bigint").alias("cnt"))
-    first = f.groupBy(*keys).agg(
-        F.sum("cnt").alias("non_null_count"),
-        F.count(F.lit(1)).alias("distinct_count"),
-        F.try_divide(F.sum(F.col("cnt") * F.col("x")), F.sum("cnt").cast("double")).alias("_mean"),
-        F.min("x").alias("_min"),
-        F.max("x").alias("_max"),
-        F.sum(F.when(L.is_fractional(F.col("x")), F.col("cnt")).otherwise(0)).alias("_fractional"),
-        F.max("cnt").alias("mode_frequency"),
-    )
-    specs = Qm._rank_specs(first.withColumnRenamed("non_null_count", "n"), keys, probs).withColumnRenamed(
-        "n", "non_null_count"
+    spread = [*keys, RANGE]
+    f = freq.select(*spread, "x", F.col("cnt").cast("bigint").alias("cnt"))
+    parts = f.groupBy(*spread).agg(
+        F.sum("cnt").alias("_c"),
+        F.count(F.lit(1)).alias("_d"),
+        F.sum(F.col("cnt") * F.col("x")).alias("_s1"),
+        F.min("x").alias("_least"),
+        F.max("x").alias("_most"),
+        F.sum(F.when(L.is_fractional(F.col("x")), F.col("cnt")).otherwise(0)).alias("_f"),
+        F.max("cnt").alias("_top"),
     )
-    # One row per group: materialised once, as both later passes and the result read it.
-    first = reuse(join_on(first, specs.drop("non_null_count"), keys))
-    widest = first.agg(F.max("distinct_count")).first()[0] or 0
-    ranks = [f"_{side}_{name}" for name in probs for side in ("lo", "hi")]
+    group = Window.partitionBy(*keys)
+    totals = {
+        "non_null_count": F.sum("_c").over(group),
+        "distinct_count": F.sum("_d").over(group),
+        "_mean": F.try_divide(F.sum("_s1").over(group), F.sum("_c").over(group).cast("double")),
+        "_min": F.min("_least").over(group),
+        "_max": F.max("_most").over(group),
+        "_fractional": F.sum("_f").over(group),
+        "mode_frequency": F.max("_top").over(group),
+    }
+    before = F.sum("_c").over(up_to_here(keys, "_least")) - F.col("_c")
+    parts = parts.select(*spread, before.alias("_before"), *[c.alias(name) for name, c in totals.items()])
+    # One row per group and range: materialised once, as both later passes read it.
+    parts = reuse(parts.withColumns(rank_columns(F.col("non_null_count"), probs)))
 
-    groups = first.count()
     at_top = F.col("cnt") == F.col("mode_frequency")
-
-    def central() -> list:
-        d = F.col("x") - F.col("_mean")
-        return [
-            F.sum(F.col("cnt") * d * d).alias("_s2"),
-            F.sum(F.col("cnt") * d * d * d).alias("_s3"),
-            F.sum(F.col("cnt") * d * d * d * d).alias("_s4"),
-            F.count_if(at_top).alias("mode_count"),
-        ]
-
-    if widest <= limit:
-        # Each group's values in one task. The partition count is set explicitly (four per
-        # group, capped at four times the shuffle setting) so that small inputs are not
-        # coalesced into fewer tasks than there are groups.
-        shuffle = int(f.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        parts = max(1, min(max(4 * groups, shuffle), 4 * shuffle))
-        topped = join_on(f, first.select(*keys, "mode_frequency"), keys).repartition(parts, *keys)
-        w = Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ordered = topped.withColumns(
-            {"_cum_end": F.sum("cnt").over(w), "_mode_rank": F.count_if(at_top).over(w)}
-        ).withColumn("_cum_start", F.col("_cum_end") - F.col("cnt"))
-        ordered = join_on(ordered, first.select(*keys, "_mean", *ranks), keys)
-        inside = {r: (F.col("_cum_start") <= F.col(r)) & (F.col(r) < F.col("_cum_end")) for r in ranks}
-        second = ordered.groupBy(*keys).agg(
-            *central(),
-            *[F.max(F.when(inside[r], F.col("x"))).alias(f"_v{r}") for r in ranks],
-            F.array_sort(
-                F.collect_list(F.when(at_top & (F.col("_mode_rank") <= listed), F.col("x")))
-            ).alias("_first_modes"),
-        )
-    else:
-        joined = join_on(f, first.select(*keys, "_mean", "mode_frequency"), keys)
-        second = joined.groupBy(*keys).agg(*central())
-        targets = specs.select(*keys, F.explode(F.array_distinct(F.array(*[F.col(r) for r in ranks]))).alias("_rank"))
-        base = f.select(*keys, F.col("x").alias("_x"), F.col("cnt").alias("_w"))
-        found = Qm._collect_ranks(Qm._bucketed(base, keys, targets), keys)
-        second = join_on(second, found, keys, "left")
-        top_rows = joined.where(at_top)
-        wl = Window.partitionBy(*keys).orderBy("x")
-        smallest = (
-            top_rows.withColumn("_rn", F.row_number().over(wl))
-            .where(F.col("_rn") <= listed)
-            .groupBy(*keys)
-            .agg(F.array_sort(F.collect_list("x")).alias("_first_modes"))
-        )
-        second = join_on(second, smallest, keys, "left")
-    out = join_on(first, second, keys)
-    if widest > limit:
-        out = out.withColumns({f"_v{r}": F.element_at("_at", F.col(r)) for r in ranks}).drop("_at")
+    in_order = up_to_here(spread, "x")
+    placed = join_on(f, parts, spread).withColumns(
+        {"_end": F.col("_before") + F.sum("cnt").over(in_order), "_mode_rank": F.count_if(at_top).over(in_order)}
+    )
+    d = F.col("x") - F.col("_mean")
+    out = placed.groupBy(*keys).agg(
+        *[F.max(name).alias(name) for name in totals],
+        F.sum(F.col("cnt") * d * d).alias("_s2"),
+        F.sum(F.col("cnt") * d * d * d).alias("_s3"),
+        F.sum(F.col("cnt") * d * d * d * d).alias("_s4"),
+        F.count_if(at_top).alias("mode_count"),
+        F.array_sort(F.collect_list(F.when(at_top & (F.col("_mode_rank") <= listed), F.col("x")))).alias("_first_modes"),
+        *values_at_ranks("x", "cnt", probs),
+    )
     # The mean of equal values can miss them by one bit; their spread is zero all the same.
     constant = (F.col("_min") == F.col("_max")) & (F.abs("_min") < float("inf"))
     out = out.withColumn("_s2", F.when(constant, 0.0).otherwise(F.col("_s2")))
@@ -153,30 +127,26 @@ def freq_statistics(
     var = F.when(n >= 2, F.try_divide(F.col("_s2"), n - 1))
     g1 = F.when(m2 > 0, F.try_divide(m3, F.pow(m2, 1.5)))
     g2 = F.when(m2 > 0, F.try_divide(m4, m2 * m2) - 3)
-    cols = {
-        "_mean": X.nan_to_null(F.col("_mean")),
-        "_var": X.nan_to_null(var),
-        "_std": X.nan_to_null(F.sqrt(var)),
-        "_skew": S.corrected_skewness(g1, F.col("non_null_count")),
-        "_kurt": S.corrected_kurtosis(g2, F.col("non_null_count")),
-        "modes": F.when(F.col("mode_count") <= listed, F.col("_first_modes")).otherwise(
-            F.array().cast("array<double>")
-        ),
-    }
-    for name in probs:
-        lo, hi, fr = F.col(f"_v_lo_{name}"), F.col(f"_v_hi_{name}"), F.col(f"_fr_{name}")
-        q = F.when(F.col(f"_lo_{name}") == F.col(f"_hi_{name}"), lo).otherwise(lo + fr * (hi - lo))
-        cols[name] = X.nan_to_null(q)
-    out = out.withColumns(cols)
-    out = fences_from_quartiles(out) if {"q1", "q3"} <= set(probs) else out
-    drop = [c for c in out.columns if c.startswith(("_lo_", "_hi_", "_fr_", "_v_")) or c in ("_s2", "_s3", "_s4", "_first_modes")]
-    out = reuse(out.drop(*drop))
-    if {"q1", "q3"} <= set(probs):
-        counts = outlier_counts(f, out, keys)
-        out = join_on(out, counts, keys, "left").withColumn(
-            "outlier_count", F.coalesce("outlier_count", F.lit(0).cast("bigint"))
-        )
-    return out
+    few = F.col("mode_count") <= listed
+    out = out.select(
+        *keys,
+        *[c for c in totals if c != "_mean"],
+        "mode_count",
+        X.nan_to_null(F.col("_mean")).alias("_mean"),
+        X.nan_to_null(var).alias("_var"),
+        X.nan_to_null(F.sqrt(var)).alias("_std"),
+        S.corrected_skewness(g1, F.col("non_null_count")).alias("_skew"),
+        S.corrected_kurtosis(g2, F.col("non_null_count")).alias("_kurt"),
+        F.when(few, F.col("_first_modes")).otherwise(F.array().cast("array<double>")).alias("modes"),
+        *[interpolated(name).alias(name) for name in probs],
+    )
+    if not {"q1", "q3"} <= set(probs):
+        return out
+    out = reuse(fences_from_quartiles(out))
+    counts = outlier_counts(f, out, keys)
+    return join_on(out, counts, keys, "left").withColumn(
+        "outlier_count", F.coalesce("outlier_count", F.lit(0).cast("bigint"))
+    )
 
 
 def numeric_moments(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -205,10 +175,19 @@ def fences_from_quartiles(q: DataFrame) -> DataFrame:
     )
 
 
+def per_range(freq: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join a row per group to a ``by_range`` table, with the range as part of the key.
+
+    A group that holds most of the values is so joined in as many tasks as it has ranges.
+    """
+    spread = [*keys, RANGE]
+    return join_on(freq, join_on(freq.select(*spread).distinct(), groups, keys), spread)
+
+
 def outlier_counts(freq: DataFrame, fences: DataFrame, keys: list[str]) -> DataFrame:
-    """Number of values strictly outside the fences, per group, from a frequency table."""
+    """Number of values strictly outside the fences, per group of a ``by_range`` table."""
     outside = (F.col("x") < F.col("lower_fence")) | (F.col("x") > F.col("upper_fence"))
-    joined = join_on(freq.select(*keys, "x", "cnt"), fences.select(*keys, "lower_fence", "upper_fence"), keys)
+    joined = per_range(freq.select(*keys, RANGE, "x", "cnt"), fences.select(*keys, "lower_fence", "upper_fence"), keys)
     return joined.groupBy(*keys).agg(F.sum(F.when(outside, F.col("cnt")).otherwise(0)).alias("outlier_count"))
 
 
@@ -220,7 +199,7 @@ def quartile_table(freq: DataFrame, keys: list[str]) -> DataFrame:
 def quartiles(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Exact interpolated ``q1, median, q3, iqr`` per numeric column, rounded to 4 places."""
     cols = numeric_columns(df, columns)
-    q = quartile_table(reuse(LF.numeric_freq(df, cols)), ["column_name"])
+    q = quartile_table(by_range(LF.numeric_freq(df, cols), ["column_name"]), ["column_name"])
     out = _base(df, cols).join(q, "column_name", "left")
     return out.orderBy("column_position").select(
         "column_name", *[X.round_half_even(F.col(c), 4).alias(c) for c in ["q1", "median", "q3", "iqr"]]
@@ -230,7 +209,7 @@ def quartiles(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def tukey_fences(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Tukey fences from exact quartiles: ``q1 - 1.5 iqr`` and ``q3 + 1.5 iqr``, rounded at the end."""
     cols = numeric_columns(df, columns)
-    q = quartile_table(reuse(LF.numeric_freq(df, cols)), ["column_name"])
+    q = quartile_table(by_range(LF.numeric_freq(df, cols), ["column_name"]), ["column_name"])
     out = _base(df, cols).join(q, "column_name", "left")
     names = ["q1", "q3", "iqr", "lower_fence", "upper_fence"]
     return out.orderBy("column_position").select("column_name", *[X.round_half_even(F.col(c), 4).alias(c) for c in names])
@@ -239,7 +218,7 @@ def tukey_fences(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def outlier_share(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count and share of Tukey outliers per numeric column; share NULL with no values."""
     cols = numeric_columns(df, columns)
-    freq = reuse(LF.numeric_freq(df, cols))
+    freq = by_range(LF.numeric_freq(df, cols), ["column_name"])
     fences = quartile_table(freq, ["column_name"])
     counts = outlier_counts(freq, fences, ["column_name"])
     out = _base(df, cols).join(fences.select("column_name", "n"), "column_name", "left").join(
@@ -266,9 +245,9 @@ def numeric_summary(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return summary_from_parts(df, cols).select(*SUMMARY_COLUMNS)
 
 
-def summary_from_parts(df: DataFrame, cols: list[ColumnInfo], freq: DataFrame | None = None) -> DataFrame:
+def summary_from_parts(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     """All numeric statistics per column, rounded, ordered by column position."""
-    freq = freq if freq is not None else reuse(LF.numeric_freq(df, cols))
+    freq = by_range(LF.numeric_freq(df, cols), ["column_name"])
     stats = freq_statistics(freq, ["column_name"])
     out = _base(df, cols).join(stats, "column_name", "left")
 
@@ -342,38 +321,30 @@ def numeric_extremes(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def modes_from_freq(freq: DataFrame, keys: list[str], listed: int = 5) -> DataFrame:
-    """Modes per group of a frequency table ``(keys..., x, cnt)``.
+    """Modes per group of a table ``(keys..., x, cnt)`` made by ``by_range``.
 
     Returns ``mode_frequency`` (the top count), ``mode_count`` (values holding it) and
     ``modes``: the modes as doubles in ascending order when there are at most
-    ``listed`` of them, else an empty list. Only the ``listed`` smallest modes of each
-    group ever leave a task, so an all-unique column costs no more than any other.
+    ``listed`` of them, else an empty list. Each value range gives its ``listed`` smallest
+    modes at most, so an all-unique column costs no more than any other.
     """
+    spread = [*keys, RANGE]
     top = freq.groupBy(*keys).agg(F.max("cnt").alias("mode_frequency"))
-    at_top = join_on(freq.select(*keys, "x", "cnt"), top, keys).where(F.col("cnt") == F.col("mode_frequency"))
-    counted = at_top.groupBy(*keys).agg(F.count(F.lit(1)).alias("mode_count"))
-    w = Window.partitionBy(*keys).orderBy("x")
-    first = (
-        at_top.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") <= listed + 1)
-        .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list("x")).alias("_first"))
-    )
-    out = join_on(join_on(top, counted, keys), first, keys)
-    return out.select(
-        *keys,
-        "mode_count",
-        "mode_frequency",
-        F.when(F.col("mode_count") <= listed, F.slice("_first", 1, listed))
-        .otherwise(F.array().cast("array<double>"))
-        .alias("modes"),
+    at_top = per_range(freq.select(*spread, "x", "cnt"), top, keys).where(F.col("cnt") == F.col("mode_frequency"))
+    place = F.row_number().over(Window.partitionBy(*spread).orderBy("x"))
+    out = at_top.withColumn("_place", place).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("mode_count"),
+        F.max("mode_frequency").alias("mode_frequency"),
+        F.array_sort(F.collect_list(F.when(F.col("_place") <= listed, F.col("x")))).alias("_first"),
     )
+    few = F.when(F.col("mode_count") <= listed, F.col("_first")).otherwise(F.array().cast("array<double>"))
+    return out.select(*keys, "mode_count", "mode_frequency", few.alias("modes"))
 
 
 def numeric_modes(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Modes of each numeric column with count, frequency, listed values and modality band."""
     cols = numeric_columns(df, columns)
-    modes = modes_from_freq(reuse(LF.numeric_freq(df, cols)), ["column_name"])
+    modes = modes_from_freq(by_range(LF.numeric_freq(df, cols), ["column_name"]), ["column_name"])
     out = _base(df, cols).join(modes, "column_name", "left")
     mc = F.coalesce("mode_count", F.lit(0).cast("bigint"))
     return out.orderBy("column_position").select(
@@ -395,7 +366,7 @@ def outliers(df: DataFrame, column: str, keep: list[str] | None = None) -> DataF
     """
     cols = numeric_columns(df, [column], strict=True)
     c = cols[0]
-    fences = quartile_table(reuse(LF.numeric_freq(df, cols)), ["column_name"]).select("lower_fence", "upper_fence").first()
+    fences = quartile_table(by_range(LF.numeric_freq(df, cols), ["column_name"]), ["column_name"]).select("lower_fence", "upper_fence").first()
     keep = list(df.columns) if keep is None else keep
     lo = fences["lower_fence"] if fences is not None else None
     hi = fences["upper_fence"] if fences is not None else None

@@ -2,24 +2,17 @@
 
 Spark's ``percentile`` is exact but keeps every distinct value of a group in a single
 aggregation buffer, so one continuous column of a very large table lands in one task.
-This module finds the same values with three rounds of histogram selection over a
-frequency table ``(keys..., x, weight)``:
+Here a frequency table ``(keys..., x, cnt)`` is dealt over tasks by value range
+(:func:`by_range`), so a group with many distinct values spans many ranges:
 
-Groups small enough (at most ``SINGLE_WINDOW_LIMIT`` distinct values) are ordered in
-one window each. Larger ones go through the selection rounds:
+1. One aggregate gives each group's totals per range. A running total over these few
+   rows tells how many values of the group lie before each range.
+2. Within each range the values are put in order, and each target rank is read off in the
+   range that holds it.
 
-1. Bucket every distinct value by its binary exponent and top 12 mantissa bits, sum the
-   weights per bucket and take a running total per group. A group has at most about
-   17 million such buckets whatever the data size, and real data occupies few.
-2. For each target rank, keep the bucket holding it and re-bucket only its values by
-   the top 32 mantissa bits. A level-1 bucket holds at most 2^20 level-2 buckets.
-3. Within the level-2 bucket holding the rank (at most 2^20 distinct doubles), order
-   the values themselves and read off the one at the rank.
-
-The bucket key is a monotone function computed exactly (powers of two are exact in
-``pow``), so no value is misplaced and the result equals a full sort. Every window is
-partitioned by group and bucket, never by group alone over raw values, and the
-target tables carry at most six ranks per group.
+No task orders more than one range of values, and every join and window on the table has
+the range in its key, so a group that holds most of the values is never one task. The plan
+is the same for every size.
 
 The quantile at probability p follows linear interpolation at zero-based position
 ``h = (n - 1) p``: ``x[floor h] + (h - floor h) * (x[ceil h] - x[floor h])``.
@@ -29,33 +22,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tablelens.sources.checkpoint import reuse
+
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_INF_KEY = 1 << 62
-
-
-def order_bucket(x: Column, bits: int) -> Column:
-    """Monotone bucket of a non-NaN double: sign, binary exponent and top ``bits`` of mantissa."""
-    a = F.abs(x)
-    e0 = F.floor(F.log2(a))
-    e = (
-        e0
-        + F.when(a >= F.pow(F.lit(2.0), e0 + 1), 1).otherwise(0)
-        - F.when(a < F.pow(F.lit(2.0), e0), 1).otherwise(0)
-    )
-    mant = a / F.pow(F.lit(2.0), e) - F.lit(1.0)
-    sub = F.floor(mant * F.lit(float(1 << bits)))
-    mag = (e + F.lit(1075)) * F.lit(1 << bits) + sub + F.lit(1)
-    return (
-        F.when(x == 0, F.lit(0).cast("bigint"))
-        .when(x == float("inf"), F.lit(_INF_KEY))
-        .when(x == float("-inf"), F.lit(-_INF_KEY))
-        .when(x > 0, mag)
-        .otherwise(-mag)
-    )
+#: Column that numbers the value ranges of a table made by :func:`by_range`.
+RANGE = "range_id"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,58 +47,46 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in rest])
 
 
-def _running(df: DataFrame, part: list[str], order: str, weight: str) -> DataFrame:
-    w = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("_cum_end", F.sum(weight).over(w)).withColumn("_cum_start", F.col("_cum_end") - F.col(weight))
-
-
-def _locate(buckets: DataFrame, targets: DataFrame, on: list[str], rank: str, keep: list[str]) -> DataFrame:
-    """Join each target rank to the bucket whose running-total span contains it."""
-    b = buckets.alias("b")
-    t = targets.alias("t")
-    cond = [F.col(f"b.{k}").eqNullSafe(F.col(f"t.{k}")) for k in on]
-    cond.append(F.col("b._cum_start") <= F.col(f"t.{rank}"))
-    cond.append(F.col(f"t.{rank}") < F.col("b._cum_end"))
-    return b.join(t, cond, "inner").select(
-        *[F.col(f"t.{c}") for c in targets.columns],
-        *[F.col(f"b.{c}") for c in keep],
-        (F.col(f"t.{rank}") - F.col("b._cum_start")).alias("_local_rank"),
-    )
+def by_range(freq: DataFrame, keys: Sequence[str], x: str = "x") -> DataFrame:
+    """Materialise a frequency table in ranges of ``(keys, x)``, numbered in ``range_id``."""
+    return reuse(freq.repartitionByRange(*keys, x).withColumn(RANGE, F.spark_partition_id()))
 
 
-# Groups with at most this many distinct values are ordered in one window each; larger
-# groups go through the bucketed selection. Either way no task orders more values.
-SINGLE_WINDOW_LIMIT = 1 << 21
+def up_to_here(keys: Sequence[str], order: str) -> WindowSpec:
+    """A group's rows from its first in ``order`` to the current one."""
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _rank_specs(totals: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
-    spec_cols = []
+def rank_columns(n: Column, probs: Mapping[str, float]) -> dict[str, Column]:
+    """Zero-based ranks around each quantile of ``n`` values, and the way between them."""
+    out = {}
     for name, p in probs.items():
-        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        spec_cols += [
-            F.floor(h).cast("bigint").alias(f"_lo_{name}"),
-            F.ceil(h).cast("bigint").alias(f"_hi_{name}"),
-            (h - F.floor(h)).alias(f"_fr_{name}"),
-        ]
-    return totals.select(*keys, "n", *spec_cols)
-
-
-def _interpolate(specs: DataFrame, values: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
-    out = join_on(specs, values, keys, "left")
-    q_cols = []
+        h = (n - 1).cast("double") * F.lit(float(p))
+        out |= {
+            f"_lo_{name}": F.floor(h).cast("bigint"),
+            f"_hi_{name}": F.ceil(h).cast("bigint"),
+            f"_fr_{name}": h - F.floor(h),
+        }
+    return out
+
+
+def values_at_ranks(x: str, weight: str, probs: Mapping[str, float]) -> list[Column]:
+    """Aggregates that pick the value at each rank, given ``_end``, the running total of ``weight``."""
+    picked = []
     for name in probs:
-        lo = F.element_at("_at", F.col(f"_lo_{name}"))
-        hi = F.element_at("_at", F.col(f"_hi_{name}"))
-        fr = F.col(f"_fr_{name}")
-        q = F.when(F.col(f"_lo_{name}") == F.col(f"_hi_{name}"), lo).otherwise(lo + fr * (hi - lo))
-        q_cols.append(F.when(~F.isnan(q), q).alias(name))
-    return out.select(*keys, "n", *q_cols)
+        for side in ("lo", "hi"):
+            rank = F.col(f"_{side}_{name}")
+            held = (F.col("_end") - F.col(weight) <= rank) & (rank < F.col("_end"))
+            picked.append(F.max(F.when(held, F.col(x))).alias(f"_v_{side}_{name}"))
+        picked.append(F.max(f"_fr_{name}").alias(f"_fr_{name}"))
+    return picked
 
 
-def _collect_ranks(found: DataFrame, keys: list[str]) -> DataFrame:
-    return found.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("_rank"), F.col("_x")))).alias("_at")
-    )
+def interpolated(name: str) -> Column:
+    """The quantile between the two values picked for it; NULL where it is undefined."""
+    lo, hi = F.col(f"_v_lo_{name}"), F.col(f"_v_hi_{name}")
+    q = F.when(F.col(f"_fr_{name}") == 0, lo).otherwise(lo + F.col(f"_fr_{name}") * (hi - lo))
+    return F.when(~F.isnan(q), q)
 
 
 def exact_quantiles(
@@ -132,64 +95,27 @@ def exact_quantiles(
     x: str = "x",
     weight: str = "cnt",
     probs: Mapping[str, float] = QUARTILES,
-    single_window_limit: int | None = None,
 ) -> DataFrame:
-    """Exact linear-interpolation quantiles per group of a weighted value table.
+    """Exact linear-interpolation quantiles per group of a table made by :func:`by_range`.
 
     ``freq`` holds one row per group and distinct value, with ``x`` a non-NaN double
     (infinities allowed) and ``weight`` its positive row count. Returns one row per
     group with ``n`` (the summed weight) and one double column per name in ``probs``.
-
-    One small job first finds the largest number of distinct values in a group. When it
-    is at most ``single_window_limit``, each group's values are ordered in one window;
-    otherwise the three-round bucketed selection keeps every window bounded.
     """
     keys = list(keys)
-    limit = SINGLE_WINDOW_LIMIT if single_window_limit is None else single_window_limit
-    base = freq.select(*keys, F.col(x).alias("_x"), F.col(weight).cast("bigint").alias("_w"))
-    sizes = base.groupBy(*keys).agg(F.sum("_w").alias("n"), F.count(F.lit(1)).alias("_d"))
-    widest = sizes.agg(F.max("_d")).first()[0] or 0
-    specs = _rank_specs(sizes.drop("_d"), keys, probs)
-    rank_arrays = F.array_distinct(
-        F.array(*[F.col(f"_{side}_{name}") for name in probs for side in ("lo", "hi")])
-    )
-    targets = specs.select(*keys, F.explode(rank_arrays).alias("_rank"))
-    if widest <= limit:
-        found = _locate(_running(base, keys, "_x", "_w"), targets, keys, "_rank", ["_x"])
-        return _interpolate(specs, _collect_ranks(found, keys), keys, probs)
-    return _interpolate(specs, _collect_ranks(_bucketed(base, keys, targets), keys), keys, probs)
-
-
-def _bucketed(base: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
-    """Rows ``(keys, _rank, _x)``: the value at each target rank, by three bucket rounds."""
-    # Level 1: coarse buckets over every distinct value.
-    lvl1 = (
-        base.withColumn("_b1", order_bucket(F.col("_x"), 12))
-        .groupBy(*keys, "_b1")
-        .agg(F.sum("_w").alias("_c"))
-    )
-    t1 = _locate(_running(lvl1, keys, "_b1", "_c"), targets, keys, "_rank", ["_b1"])
-    t1 = t1.withColumnRenamed("_local_rank", "_r1")
-
-    # Level 2: finer buckets, only inside the level-1 buckets that hold a target.
-    hot1 = t1.select(*keys, "_b1").distinct()
-    lvl2 = (
-        base.withColumn("_b1", order_bucket(F.col("_x"), 12))
-        .transform(lambda d: join_on(d, hot1, [*keys, "_b1"], "left_semi"))
-        .withColumn("_b2", order_bucket(F.col("_x"), 32))
-        .groupBy(*keys, "_b1", "_b2")
-        .agg(F.sum("_w").alias("_c"))
-    )
-    t2 = _locate(_running(lvl2, [*keys, "_b1"], "_b2", "_c"), t1, [*keys, "_b1"], "_r1", ["_b2"])
-    t2 = t2.withColumnRenamed("_local_rank", "_r2")
-
-    # Level 3: the distinct values themselves, inside the level-2 buckets that hold a target.
-    hot2 = t2.select(*keys, "_b2").distinct()
-    lvl3 = (
-        base.withColumn("_b2", order_bucket(F.col("_x"), 32))
-        .transform(lambda d: join_on(d, hot2, [*keys, "_b2"], "left_semi"))
+    spread = [*keys, RANGE]
+    base = freq.select(*spread, F.col(x).alias("_x"), F.col(weight).cast("bigint").alias("_w"))
+    ranges = base.groupBy(*spread).agg(F.sum("_w").alias("_c"), F.min("_x").alias("_least"))
+    ranges = ranges.select(
+        *spread,
+        (F.sum("_c").over(up_to_here(keys, "_least")) - F.col("_c")).alias("_before"),
+        F.sum("_c").over(Window.partitionBy(*keys)).alias("n"),
+    ).withColumns(rank_columns(F.col("n"), probs))
+    placed = join_on(base, ranges, spread).withColumn(
+        "_end", F.col("_before") + F.sum("_w").over(up_to_here(spread, "_x"))
     )
-    return _locate(_running(lvl3, [*keys, "_b2"], "_x", "_w"), t2, [*keys, "_b2"], "_r2", ["_x"])
+    found = placed.groupBy(*keys).agg(F.max("n").alias("n"), *values_at_ranks("_x", "_w", probs))
+    return found.select(*keys, "n", *[interpolated(name).alias(name) for name in probs])
 
 
 def approx_quantiles(

@@ -27,6 +27,7 @@ from tablelens.functions import types as ty
 from tablelens.operators import classify as C
 from tablelens.operators import longform as LF
 from tablelens.operators import numeric as N
+from tablelens.operators.quantiles import by_range
 from tablelens.streaming.source import (
     overwrite_table,
     read_or_empty,
@@ -297,7 +298,7 @@ def running_value_freq(
 
 def summary_from_freq(freq: DataFrame, keys: list[str]) -> DataFrame:
     """The fourteen-statistic numeric summary per group from an exact frequency table."""
-    out = N.freq_statistics(freq, keys)
+    out = N.freq_statistics(by_range(freq, keys), keys)
 
     def r4(c: str) -> F.Column:
         return X.round_half_even(F.col(c), 4)

@@ -1,16 +1,18 @@
-"""The histogram-selection quantiles equal a full sort on any data."""
+"""Quantiles and statistics read from value ranges equal a full sort on any data."""
 
 from __future__ import annotations
 
 import math
 import random
+import re
+import statistics
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablelens.operators.quantiles import approx_quantiles, exact_quantiles, order_bucket
+from tablelens.operators.quantiles import approx_quantiles, by_range, exact_quantiles
 
 
 def brute(values, p):
@@ -26,7 +28,7 @@ def exact(spark, groups):
     rows = [(g, float(x)) for g, xs in groups.items() for x in xs]
     df = spark.createDataFrame(rows, "g string, x double")
     freq = df.groupBy("g", "x").agg(F.count(F.lit(1)).alias("cnt"))
-    return {r["g"]: r for r in exact_quantiles(freq, ["g"]).collect()}
+    return {r["g"]: r for r in exact_quantiles(by_range(freq, ["g"]), ["g"]).collect()}
 
 
 finite = st.floats(allow_nan=False, allow_infinity=False, width=64)
@@ -57,15 +59,6 @@ def test_many_groups_heavy_values_and_infinities(spark):
         assert got[g]["n"] == len(xs)
 
 
-def test_bucket_is_monotone(spark):
-    rnd = random.Random(3)
-    xs = sorted({rnd.uniform(-1e6, 1e6) for _ in range(500)} | {0.0, 5e-324, -5e-324, 2.0, 4.0, 1e308, -1e308})
-    df = spark.createDataFrame([(x,) for x in xs], "x double")
-    for bits in (12, 32):
-        keys = [r[0] for r in df.select(order_bucket(F.col("x"), bits)).collect()]
-        assert keys == sorted(keys)
-
-
 def test_same_result_with_any_partitioning(spark):
     rnd = random.Random(11)
     xs = [round(rnd.lognormvariate(3, 1), 2) for _ in range(4000)]
@@ -73,7 +66,7 @@ def test_same_result_with_any_partitioning(spark):
     answers = set()
     for parts in (1, 3, 16):
         freq = df.repartition(parts).groupBy("g", "x").agg(F.count(F.lit(1)).alias("cnt"))
-        r = exact_quantiles(freq, ["g"]).first()
+        r = exact_quantiles(by_range(freq, ["g"]), ["g"]).first()
         answers.add((r["q1"], r["median"], r["q3"]))
     assert len(answers) == 1
     assert answers.pop() == tuple(brute(xs, p) for p in (0.25, 0.5, 0.75))
@@ -92,8 +85,8 @@ def test_sketch_rank_error_within_one_percent(spark):
         assert below <= p * n + 0.01 * n and above <= (1 - p) * n + 0.01 * n
 
 
-def test_both_paths_of_freq_statistics_agree(spark):
-    from tablelens.operators.numeric import freq_statistics
+def test_statistics_across_value_ranges(spark):
+    from tablelens.operators.numeric import freq_statistics, modes_from_freq
 
     rnd = random.Random(19)
     groups = {
@@ -106,24 +99,45 @@ def test_both_paths_of_freq_statistics_agree(spark):
     rows = [(g, x) for g, xs in groups.items() for x in xs]
     df = spark.createDataFrame(rows, "g string, x double")
     freq = df.groupBy("g", "x").agg(F.count(F.lit(1)).alias("cnt"))
-    fields = ["non_null_count", "distinct_count", "q1", "median", "q3", "lower_fence", "upper_fence",
-              "outlier_count", "mode_count", "mode_frequency", "modes", "_min", "_max"]
-    windowed = {r["g"]: r for r in freq_statistics(freq, ["g"]).collect()}
-    bucketed = {r["g"]: r for r in freq_statistics(freq, ["g"], single_window_limit=0).collect()}
+    ranged = by_range(freq, ["g"])
+    assert ranged.select("g", "range_id").distinct().count() > len(groups)
+    got = {r["g"]: r for r in freq_statistics(ranged, ["g"]).collect()}
+    modes_alone = {r["g"]: r for r in modes_from_freq(ranged, ["g"]).collect()}
     for g, xs in groups.items():
-        for f in fields:
-            assert windowed[g][f] == bucketed[g][f], (g, f)
-        for f in ("_mean", "_var", "_skew", "_kurt"):
-            a, b = windowed[g][f], bucketed[g][f]
-            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12), (g, f)
-        assert windowed[g]["median"] == brute(xs, 0.5)
+        assert got[g]["non_null_count"] == len(xs)
+        assert got[g]["distinct_count"] == len(set(xs))
+        assert (got[g]["_min"], got[g]["_max"]) == (min(xs), max(xs))
+        assert [got[g][q] for q in ("q1", "median", "q3")] == [brute(xs, p) for p in (0.25, 0.5, 0.75)]
+        if len(xs) > 1 and math.isfinite(sum(xs)):
+            assert got[g]["_mean"] == pytest.approx(statistics.fmean(xs), rel=1e-12)
+            assert got[g]["_var"] == pytest.approx(statistics.variance(xs), rel=1e-12)
         counts = {}
         for x in xs:
             counts[x] = counts.get(x, 0) + 1
         top = max(counts.values())
         modes = sorted(x for x, c in counts.items() if c == top)
-        assert windowed[g]["mode_count"] == len(modes)
-        assert windowed[g]["modes"] == (modes if len(modes) <= 5 else [])
+        assert got[g]["mode_count"] == len(modes)
+        assert got[g]["modes"] == (modes if len(modes) <= 5 else [])
+        for f in ("mode_count", "mode_frequency", "modes"):
+            assert modes_alone[g][f] == got[g][f]
         q1, q3 = brute(xs, 0.25), brute(xs, 0.75)
         lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-        assert windowed[g]["outlier_count"] == sum(1 for x in xs if x < lo or x > hi)
+        assert got[g]["outlier_count"] == sum(1 for x in xs if x < lo or x > hi)
+
+
+def test_frequency_table_is_never_shuffled_by_group_alone(spark):
+    """Without broadcasts, values are dealt by range, and only aggregates by group."""
+    from tablelens.operators.numeric import modes_from_freq, outlier_counts
+
+    freq = by_range(spark.range(5000).selectExpr("'c' g", "cast(id as double) x", "1L cnt"), ["g"])
+    fences = spark.createDataFrame([("c", 10.0, 20.0)], "g string, lower_fence double, upper_fence double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for out in (exact_quantiles(freq, ["g"]), outlier_counts(freq, fences, ["g"]), modes_from_freq(freq, ["g"])):
+            lines = out._jdf.queryExecution().executedPlan().toString().splitlines()
+            for place, line in enumerate(lines):
+                if "Exchange hashpartitioning" in line and "range_id" not in line:
+                    below = lines[place + 1]
+                    assert not re.search(r"(Project|Scan|Filter).*\bx#", below), below
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

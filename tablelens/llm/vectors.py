@@ -18,9 +18,10 @@ from tablelens.sources.checkpoint import reuse
 #: Rows of a block that is scored or skipped as a whole, of a shard of blocks, and queries at once.
 BLOCK_ROWS, SHARD_ROWS, QUERY_ROWS = 64, 16_384, 4096
 SCALE = 1024
-#: Vectors for fitting codebooks, codewords of each half, and the share of near pairs to find.
-SAMPLE_ROWS, CODEWORDS, RECALL = 4000, 16, 0.98
-BUCKET_ROWS = 20_000
+#: Vectors for fitting codebooks, least and most codewords of each half, and the share of near pairs to find.
+SAMPLE_ROWS, CODEWORDS, MOST_CODEWORDS, RECALL = 4000, 16, 400, 0.98
+#: Vectors that an average cell of the grid holds, and vectors on each side of one comparison.
+CELL_ROWS, TILE_ROWS = 4000, 8000
 
 
 def usable(vector: Column) -> Column:
@@ -155,24 +156,33 @@ def _fit_index(sample: np.ndarray, least: float, codewords: int) -> tuple[np.nda
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, vector: str = "embedding", id_column: str = "vec_id") -> DataFrame:
     """Link vectors with a cosine of ``least`` or more, found through an inverted multi-index.
 
-    Two codebooks, one for each half of a vector, span a grid of cells. Each vector lives in
-    one cell and visits the nearest cells, as many as a bounded sample needs for RECALL of the
+    Equal vectors are taken together first; one stands for each. Two codebooks, one for each
+    half of a vector, span a grid of cells that grows with the table. Each vector lives in one
+    cell and visits the nearest cells, as many as a bounded sample needs for RECALL of the
     pairs at the very limit; closer pairs are found more often. All pairs that meet are checked
-    in double precision. Returns the id, ``n_links``, ``component_id`` (smallest id that links
-    reach) and ``kept`` (whether that is the row's own).
+    in double precision. A cell with many vectors is salted: each part of its own vectors meets
+    each part of its visitors in a tile of bounded size.
 
-    Vectors that are null, zero, or hold null or non-finite components have no links. Rows
-    with a null id take no part and have a null component. Equal vectors link like others.
+    Returns the id, ``n_links``, ``component_id`` (smallest id that links reach) and ``kept``
+    (whether that is the row's own). Vectors that are null, zero, or hold null or non-finite
+    components have no links. Rows with a null id take no part and have a null component. A
+    repeated row counts once; rows that share an id but not a vector share their links.
     """
     plain = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
-    rows = plain.where(usable(F.col("v")) & F.col("id").isNotNull() & F.exists("v", lambda x: x != 0))
-    sample = bounded_sample(rows, F.col("id"), SAMPLE_ROWS).toArrow()
+    takes_part = usable(F.col("v")) & F.col("id").isNotNull() & F.exists("v", lambda x: x != 0)
+    marks = [F.when(takes_part, F.xxhash64(F.lit(seed), "v")).alias(f"mark_{seed}") for seed in (1, 2)]
+    rows = plain.select("id", "v", *marks)
+    alike = rows.where("mark_1 is not null").groupBy("mark_1", "mark_2").agg(
+        F.min("id").alias("first"), F.count_distinct("id").alias("weight"), F.any_value("v").alias("v")
+    )
+    alike = reuse(alike)
+    sample = bounded_sample(alike.select(F.col("first").alias("id"), "v"), F.col("id"), SAMPLE_ROWS).toArrow()
     if not len(sample):
         return plain.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.col("id").isNotNull().alias("kept"))
     unit = _unit(_matrix(sample.sort_by("id")["v"]))
-    width, count = unit.shape[1], rows.count()
-    first, second, visits = _fit_index(unit, least, CODEWORDS)
-    half, buckets = width // 2, count // BUCKET_ROWS + 1
+    width, half = unit.shape[1], unit.shape[1] // 2
+    codewords = min(max(CODEWORDS, int((alike.count() / CELL_ROWS) ** 0.5)), MOST_CODEWORDS)
+    first, second, visits = _fit_index(unit, least, codewords)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,21 +191,31 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, vector: str
                 x = _unit(_matrix(part["v"]))
                 x = np.pad(x, ((0, 0), (0, max(width - x.shape[1], 0))))
                 sides = _distances(x[:, :half], first), _distances(x[:, half:width], second)
-                cells = np.array([list(nearest_cells(a, b, visits)) for a, b in zip(*sides)])
-                rows = np.repeat(np.arange(len(x)), cells.shape[1])
-                packed = pa.array([np.sort(row).astype(np.int32).tobytes() for row in cells], pa.binary())
-                taken = pa.array(rows)
+                cells = [list(nearest_cells(a, b, visits)) for a, b in zip(*sides)]
                 yield pa.record_batch(
-                    [pa.array(cells.ravel()), part["id"].take(taken), pa.array([row.tobytes() for row in x], pa.binary()).take(taken), pa.array(np.repeat(cells[:, 0], cells.shape[1])), packed.take(taken)],
-                    ["cell", "id", "v", "home", "visits"],
+                    [part["first"], part["weight"], pa.array([row.tobytes() for row in x], pa.binary()), pa.array(cells, pa.list_(pa.int64()))],
+                    ["id", "weight", "v", "visits"],
                 )
 
-    visiting = rows.mapInArrow(visit, "cell long, id long, v binary, home long, visits binary")
-    met = visiting.groupBy("cell").applyInArrow(lambda table: _links_in_cell(table, least), "a long, b long, n long")
-    met = reuse(met)
-    groups = connected_components(met.where("b is not null").select("a", "b"))
-    links = met.where("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n_links"))
-    out = plain.select("id").join(links, "id", "left").join(groups, "id", "left")
+    placed = reuse(alike.select("first", "weight", "v").mapInArrow(visit, "id long, weight long, v binary, visits array<long>"))
+    visiting = placed.withColumn("cell", F.explode("visits"))
+    # One row for each cell of the grid, so at most MOST_CODEWORDS squared.
+    salts = visiting.groupBy("cell").agg((F.count("*") / TILE_ROWS).cast("long").alias("last"))
+    visiting = visiting.join(F.broadcast(salts), "cell").withColumn("part", F.pmod(F.xxhash64("id", "v"), F.col("last") + 1))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), "last"))
+    spread = visiting.withColumn("home", F.col("visits")[0]).withColumn("other", every)
+    carried = ["id", "weight", "v", "home"]
+    asking = spread.select("cell", F.col("other").alias("s"), F.col("part").alias("t"), *carried, F.lit(None).cast("array<long>").alias("visits"))
+    stored = spread.where("cell = home").select("cell", F.col("part").alias("s"), F.col("other").alias("t"), *carried, "visits")
+    tiles = stored.unionAll(asking).groupBy("cell", "s", "t")
+    met = reuse(tiles.applyInArrow(lambda table: _links_in_tile(table, least), "a long, b long, n long"))
+    groups = connected_components(met.where("b is not null").select(F.col("a"), F.col("b"))).withColumnRenamed("id", "first")
+    links = met.where("n > 0").groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("n"))
+
+    named = alike.join(links, "first", "left").join(groups, "first", "left").select(
+        "mark_1", "mark_2", (F.coalesce("n", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "first").alias("component")
+    )
+    out = rows.drop("v").join(named, ["mark_1", "mark_2"], "left")
     group = F.coalesce("component", "id")
     return out.select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"), group.alias("component_id"), F.coalesce(group == F.col("id"), F.lit(False)).alias("kept"))
 
@@ -205,33 +225,32 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
 
 
-def _links_in_cell(table: pa.Table, least: float) -> pa.Table:
-    """Links between a cell's own vectors and its visitors.
+def _links_in_tile(table: pa.Table, least: float) -> pa.Table:
+    """Links between vectors that live in a cell (they have ``visits``) and its visitors.
 
     Returns how many links each vector gains here (b null), and links that connect all that
-    meet (n = 0). If each of a pair visits the other's cell, the pair is met in both, and each
-    side counts it in the other's cell.
+    meet (n = 0). If each of a pair visits the other's cell, the pair is met twice, and each
+    side counts it as a visitor. A vector counts as often as its ``weight``.
     """
     table = table.sort_by("id")
-    ids, home, cell = table["id"].to_numpy(), table["home"].to_numpy(), table["cell"][0].as_py()
+    ids, weight, home = (table[name].to_numpy() for name in ("id", "weight", "home"))
     x = np.frombuffer(b"".join(table["v"].to_pylist()), np.float64).reshape(len(ids), -1)
-    own = np.flatnonzero(home == cell)
+    lives = table["visits"].is_valid().to_numpy()
+    own, guests = np.flatnonzero(lives), np.flatnonzero(~lives)
     out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-    if len(own):
-        homes, place = np.unique(home, return_inverse=True)
-        visits = table["visits"].take(pa.array(own)).to_pylist()
-        visited = np.stack([np.isin(homes, np.frombuffer(row, np.int32)) for row in visits])
+    if len(own) and len(guests):
+        homes, place = np.unique(home[guests], return_inverse=True)
+        visited = np.stack([np.isin(homes, row) for row in table["visits"].take(pa.array(own)).to_pylist()])
         gained = np.zeros(len(ids), np.int64)
-        for at in range(0, len(ids), 1000):
-            near = x[at : at + 1000] @ x[own].T >= least
-            near &= ids[at : at + 1000, None] != ids[own]
-            gained[at : at + 1000] += near.sum(1)
-            gained[own] += (near & ~visited.T[place[at : at + 1000]]).sum(0)
+        for at in range(0, len(guests), 1000):
+            some = guests[at : at + 1000]
+            near = (x[some] @ x[own].T >= least) & (ids[some, None] != ids[own])
+            gained[some] += near @ weight[own]
+            gained[own] += weight[some] @ (near & ~visited.T[place[at : at + 1000]])
         some = np.flatnonzero(gained)
         out.append((ids[some], np.full(len(some), -1), gained[some]))
-        mine = home == cell
-        linked = lambda i, others: (x[others] @ x[i] >= least) & (mine[i] | mine[others])
+        linked = lambda i, others: (x[others] @ x[i] >= least) & (lives[i] | lives[others])
         for item, found in spanning_links(len(ids), linked):
             out.append((np.full(len(found), ids[item]), ids[found], np.zeros(len(found), np.int64)))
     a, b, n = (np.concatenate(x) for x in zip(*out))
-    return pa.table([pa.array(a), pa.array(b, mask=b == -1) if len(b) else pa.array(b), pa.array(n)], ["a", "b", "n"])
+    return pa.table([pa.array(a), pa.array(b, mask=n > 0), pa.array(n)], ["a", "b", "n"])

@@ -10,8 +10,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tablelens.llm import vectors
 from tablelens.llm.language import fit_language_model, identify_language
 from tablelens.llm.mixing import mixing_rates, take_at_rates
 from tablelens.llm.packing import pack_sequences
@@ -20,7 +22,7 @@ from tablelens.llm.passages import remove_repeated_passages
 from tablelens.llm.quality import fit_quality_model, score_quality
 from tablelens.llm.shingles import similar_text_groups
 from tablelens.llm.suffix_tree import score_texts
-from tablelens.llm.vectors import near_duplicate_vectors, top_products
+from tablelens.llm.vectors import top_products
 
 DRAW = random.Random(5)
 VOCABULARY = {
@@ -92,17 +94,24 @@ def test_top_products_match_brute_force(spark):
     assert {tuple(row) for row in got} == expected
 
 
-def test_near_vectors_are_found(spark):
+@pytest.mark.parametrize("tile_rows", [8000, 7])
+def test_near_vectors_are_found(spark, monkeypatch, tile_rows):
+    """Also with small tiles, which split every cell, and with equal vectors."""
+    monkeypatch.setattr(vectors, "TILE_ROWS", tile_rows)
     rng = np.random.default_rng(4)
     x = rng.normal(size=(200, 16))
     x[100:130] = x[0] + 0.05 * rng.normal(size=(30, 16))
+    x[150:170] = x[5]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(200, [0.0] * 16), (201, None)]
-    got = {row["vec_id"]: row for row in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    found_rows = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    got = {row["vec_id"]: row for row in found_rows}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.95).sum(1) - 1
     found = np.array([got[i]["n_links"] for i in range(200)])
     assert (found <= links).all() and found.sum() >= 0.9 * links.sum()
-    assert len(got) == 202 and got[200]["n_links"] == 0 and got[201]["kept"] and got[110]["component_id"] == 0
+    assert (found[150:170] == links[150:170]).all()
+    assert len(found_rows) == 202 and got[200]["n_links"] == 0 and got[201]["kept"]
+    assert got[110]["component_id"] == 0 and got[160]["component_id"] == 5
 
 
 def test_language_model_names_held_out_texts(spark):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablelens.functions import expressions as X
 from tablelens.functions.types import numeric_columns
 from tablelens.operators.numeric import outlier_counts, quartile_table
-from tablelens.operators.quantiles import approx_quantiles, by_range, join_on
+from tablelens.operators.quantiles import QUARTILES, by_range, exact_quantiles, join_on
 
 
 def _long(df: DataFrame, by: list[str], column: str) -> DataFrame:
@@ -50,21 +50,14 @@ def grouped_numeric_summary(df: DataFrame, by: list[str], column: str) -> DataFr
     )
 
 
-def grouped_approx_quartiles(df: DataFrame, by: list[str], column: str, accuracy: int = 10000) -> DataFrame:
-    """Per group: rows, present values and sketch-estimated quartiles of ``column``.
+def grouped_quartiles(df: DataFrame, by: list[str], column: str) -> DataFrame:
+    """Per group: rows, present values and unrounded quartiles of ``column``.
 
-    Each estimate is within ``n / accuracy`` ranks of the exact one; memory per group is
-    bounded by the sketch, so hot groups are as cheap as others.
+    Read from value ranges, not from a quantile sketch, whose estimates change with the way
+    rows are dealt over tasks.
     """
     long = _long(df, by, column)
     counts = long.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"))
-    q = approx_quantiles(long, by, "x", accuracy=accuracy)
-    out = join_on(counts, q, by, "left")
-    return out.select(
-        *by,
-        "row_count",
-        F.coalesce("n", F.lit(0).cast("bigint")).alias("non_null_count"),
-        "q1",
-        "median",
-        "q3",
-    )
+    freq = long.where(F.col("x").isNotNull()).groupBy(*by, "x").agg(F.count(F.lit(1)).alias("cnt"))
+    out = join_on(counts, exact_quantiles(by_range(freq, by), by), by, "left")
+    return out.select(*by, "row_count", F.coalesce("n", F.lit(0).cast("bigint")).alias("non_null_count"), *QUARTILES)

@@ -49,13 +49,8 @@ def unpivot_values(df: DataFrame, values: dict[str, object], value_type: T.DataT
         spark = df.sparkSession
         schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("v", value_type)])
         return spark.createDataFrame([], schema)
-    aliased = [v.alias(f"_v{i}") for i, v in enumerate(values.values())]
-    names = list(values)
-    wide = df.select(*aliased)
-    # unpivot names the variable after the aliased column; map it back to the real name.
-    long = wide.unpivot([], [f"_v{i}" for i in range(len(names))], "_var", "v")
-    mapping = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(f"_v{i}"), F.lit(n))])
-    return long.select(F.element_at(mapping, F.col("_var")).alias("column_name"), "v")
+    wide = df.select(*[v.alias(name) for name, v in values.items()])
+    return wide.unpivot([], [X.col(name) for name in values], "column_name", "v")
 
 
 def numeric_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:

@@ -15,6 +15,7 @@ from tablelens.functions import labels as L
 from tablelens.functions import types as ty
 from tablelens.operators import approx as A
 from tablelens.operators import classify as C
+from tablelens.operators import distribution as D
 from tablelens.operators import frequency as Fq
 from tablelens.operators import grouped as G
 from tablelens.operators import longform as LF
@@ -366,8 +367,8 @@ def approx_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quartiles_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch price quartiles per store; each store's sketch has bounded memory."""
-    return G.grouped_approx_quartiles(_purchases(spark, data_dir), ["store_id"], "price")
+    """Price quartiles per store, the same however the rows are dealt over tasks."""
+    return G.grouped_quartiles(_purchases(spark, data_dir), ["store_id"], "price")
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,3 +379,21 @@ def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of purchases with estimated distinct counts, quartiles and top values."""
     return A.approx_profile(_purchases(spark, data_dir))
+
+
+# Distributions
+
+
+def numeric_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width and quantile histograms of every numeric purchases column, 16 bins each."""
+    return D.numeric_histogram(_purchases(spark, data_dir))
+
+
+def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length statistics, in characters and words, of every text column of purchases and survey answers."""
+    return _per_table(spark, data_dir, ["purchases", "survey_responses"], D.text_lengths)
+
+
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which purchases columns go missing together, and in how many rows."""
+    return D.missing_patterns(_purchases(spark, data_dir))

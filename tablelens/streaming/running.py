@@ -30,6 +30,7 @@ from tablelens.operators import numeric as N
 from tablelens.operators.quantiles import by_range
 from tablelens.streaming.source import (
     overwrite_table,
+    read_once,
     read_or_empty,
     run_available,
     stream_table,
@@ -179,6 +180,7 @@ def running_value_counts(
     )
     result = f"{state}/result"
 
+    @read_once
     def sink(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("column_name").agg(F.sum("value_count").alias("_n"))
         batch.join(F.broadcast(totals), "column_name").select(
@@ -214,6 +216,7 @@ def running_top_values(
     leaders_path = f"{state}/leaders"
     schema = "column_name string, top_value string, top_count bigint, non_null_count bigint, batch_id bigint"
 
+    @read_once
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         prev = read_or_empty(spark_, leaders_path, schema).where(F.col("batch_id") < batch_id)

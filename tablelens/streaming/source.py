@@ -57,6 +57,19 @@ def run_available(
         raise RuntimeError(str(query.exception()))
 
 
+def read_once(sink: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A sink that reads its batch several times, while the state behind it is evaluated once."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return keep
+
+
 def overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
     """A sink that replaces a small current-result table with each batch's output."""
 

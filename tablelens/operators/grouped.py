@@ -51,7 +51,7 @@ def grouped_numeric_summary(df: DataFrame, by: list[str], column: str) -> DataFr
 
 
 def grouped_quartiles(df: DataFrame, by: list[str], column: str) -> DataFrame:
-    """Per group: rows, present values and unrounded quartiles of ``column``.
+    """Per group: rows, present values and quartiles of ``column``, as values that occur.
 
     Read from value ranges, not from a quantile sketch, whose estimates change with the way
     rows are dealt over tasks.
@@ -59,5 +59,5 @@ def grouped_quartiles(df: DataFrame, by: list[str], column: str) -> DataFrame:
     long = _long(df, by, column)
     counts = long.groupBy(*by).agg(F.count(F.lit(1)).alias("row_count"))
     freq = long.where(F.col("x").isNotNull()).groupBy(*by, "x").agg(F.count(F.lit(1)).alias("cnt"))
-    out = join_on(counts, exact_quantiles(by_range(freq, by), by), by, "left")
+    out = join_on(counts, exact_quantiles(by_range(freq, by), by, interpolate=False), by, "left")
     return out.select(*by, "row_count", F.coalesce("n", F.lit(0).cast("bigint")).alias("non_null_count"), *QUARTILES)

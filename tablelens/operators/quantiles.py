@@ -57,11 +57,16 @@ def up_to_here(keys: Sequence[str], order: str) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def rank_columns(n: Column, probs: Mapping[str, float]) -> dict[str, Column]:
-    """Zero-based ranks around each quantile of ``n`` values, and the way between them."""
+def rank_columns(n: Column, probs: Mapping[str, float], interpolate: bool = True) -> dict[str, Column]:
+    """Zero-based ranks around each quantile of ``n`` values, and the way between them.
+
+    Without ``interpolate`` both are the least rank with a share p of values up to it.
+    """
     out = {}
     for name, p in probs.items():
         h = (n - 1).cast("double") * F.lit(float(p))
+        if not interpolate:
+            h = F.greatest(F.ceil(n * F.lit(float(p))) - 1, F.lit(0)).cast("double")
         out |= {
             f"_lo_{name}": F.floor(h).cast("bigint"),
             f"_hi_{name}": F.ceil(h).cast("bigint"),
@@ -95,12 +100,14 @@ def exact_quantiles(
     x: str = "x",
     weight: str = "cnt",
     probs: Mapping[str, float] = QUARTILES,
+    interpolate: bool = True,
 ) -> DataFrame:
-    """Exact linear-interpolation quantiles per group of a table made by :func:`by_range`.
+    """Exact quantiles per group of a table made by :func:`by_range`.
 
     ``freq`` holds one row per group and distinct value, with ``x`` a non-NaN double
     (infinities allowed) and ``weight`` its positive row count. Returns one row per
     group with ``n`` (the summed weight) and one double column per name in ``probs``.
+    Quantiles are linear between two values or, without ``interpolate``, values that occur.
     """
     keys = list(keys)
     spread = [*keys, RANGE]
@@ -110,7 +117,7 @@ def exact_quantiles(
         *spread,
         (F.sum("_c").over(up_to_here(keys, "_least")) - F.col("_c")).alias("_before"),
         F.sum("_c").over(Window.partitionBy(*keys)).alias("n"),
-    ).withColumns(rank_columns(F.col("n"), probs))
+    ).withColumns(rank_columns(F.col("n"), probs, interpolate))
     placed = join_on(base, ranges, spread).withColumn(
         "_end", F.col("_before") + F.sum("_w").over(up_to_here(spread, "_x"))
     )

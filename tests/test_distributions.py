@@ -46,7 +46,7 @@ def test_small_columns_are_counted_exactly(spark, parts):
     """Also when the rows are dealt differently, and for text, numbers and times."""
     df = spark.range(6000).repartition(parts).select(
         *[(F.col("id") % n).alias(f"n{n}") for n in (1, 19, 500, 2000)],
-        (F.col("id") % 19).cast("string").alias("text"),
+        F.when(F.col("id") % 19 > 0, (F.col("id") % 19).cast("string")).otherwise("").alias("text"),
         (F.col("id") % 23).cast("double").alias("real"),
         F.col("id").alias("unique"),
     )

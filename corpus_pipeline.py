@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.language import fit_language_model, identify_language
-from tablelens.llm.mixing import mixing_rates, take_at_rates
+from tablelens.llm.mixing import mixing_rates, reachable_targets, take_at_rates, word_count
 from tablelens.llm.packing import pack_sequences
 from tablelens.llm.passages import remove_repeated_passages
 from tablelens.llm.queries import LANGUAGE_TARGETS, packing_rows
 from tablelens.llm.shingles import similar_text_groups
-from tablelens.sources.checkpoint import require_checkpoint_dir
+from tablelens.sources.checkpoint import require_checkpoint_dir, reuse
+
+#: Times that mixing may grow the corpus, in words.
+MOST_GROWTH = 2.0
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +47,21 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def language_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents at rates that bring languages to their target shares of words.
 
-    All rates are raised until the lowest is one, so that no document is lost. A lowest rate
-    under a half counts as a half.
+    Every document is taken at least once. Where that would make the corpus grow more than
+    ``MOST_GROWTH`` times, the targets move towards the present shares. Languages without a
+    target keep the share they have.
     """
-    rates = mixing_rates(docs, docs, LANGUAGE_TARGETS, domain="lang")
-    lowest = rates.agg(F.min("rate")).first()[0] or 1.0
-    return take_at_rates(docs, rates.withColumn("rate", F.col("rate") / max(lowest, 0.5)))
+    has_target = F.coalesce(F.col("lang").isin(*LANGUAGE_TARGETS), F.lit(True))
+    words = docs.where(F.col("lang").isin(*LANGUAGE_TARGETS)).groupBy("lang").agg(F.sum(word_count(F.col("text"))).alias("n"))
+    # Some room below the limit spares the rates from being cut off there.
+    targets = reachable_targets({row["lang"]: row["n"] for row in words.collect()}, LANGUAGE_TARGETS, 0.9 * MOST_GROWTH)
+    if not targets:
+        return docs
+    mixed = docs.where(has_target)
+    rates = reuse(mixing_rates(mixed, mixed, targets, domain="lang", least=1 / MOST_GROWTH).select("doc_id", "rate"))
+    lowest = rates.agg(F.min("rate")).first()[0]
+    others = docs.where(~has_target).select("doc_id", F.lit(1.0).alias("rate"))
+    return take_at_rates(docs, rates.unionAll(others).withColumn("rate", F.greatest(F.col("rate") / lowest, F.lit(1.0))))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

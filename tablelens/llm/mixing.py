@@ -56,13 +56,15 @@ def mixing_rates(
     domain: str = "domain",
     turns: int = 30,
     tolerance: float = 1e-4,
+    least: float = 0.0,
 ) -> DataFrame:
     """Rate at which to take each text so that domains weigh as ``targets`` says.
 
     ``labelled`` has texts with their ``domain``; ``targets`` gives each domain's share of the
     tokens of the result, domains it leaves out get none. Returns the id, ``n_tokens`` (words),
     ``domain_weights`` (a map from domain to chance) and ``rate``: 2.5 means two copies and a
-    half chance of a third. The total of expected tokens stays that of the input.
+    half chance of a third. No rate is under ``least``. The total of expected tokens stays that
+    of the input.
 
     Texts without words have rate 1. A target domain that no labelled row names can't be
     filled and raises ValueError, unless ``documents`` is empty. Equal texts get equal rates.
@@ -99,10 +101,10 @@ def mixing_rates(
         if max((abs(a - b) for a, b in zip(held, wanted)), default=0.0) < tolerance:
             break
         slopes.append((metric @ np.subtract(held, wanted)).tolist())
-        now = rows.agg(*sums(_rate(slopes))).first()
+        now = rows.agg(*sums(_rate(slopes, least))).first()
         held = [(now[f"d{k}"] or 0.0) / total for k in range(len(names))]
     weights = F.map_from_arrays(F.array(*(F.lit(name) for name in names)), F.col("chances"))
-    rate = F.when(F.col("n_tokens") > 0, _rate(slopes)).otherwise(1.0)
+    rate = F.when(F.col("n_tokens") > 0, _rate(slopes, least)).otherwise(1.0)
     return rows.select(F.col("id").alias(id_column), "n_tokens", weights.alias("domain_weights"), rate.alias("rate"))
 
 
@@ -125,8 +127,8 @@ def _chances(found: list[Row], words: list[str]) -> Column:
     return _once(scores, lambda all: F.transform(all, lambda x: 1 / against(all, x)))
 
 
-def _rate(slopes: list[list[float]]) -> Column:
-    """A text's rate after the given gradient steps, each cut off at zero.
+def _rate(slopes: list[list[float]], least: float) -> Column:
+    """A text's rate after the given gradient steps, each cut off at ``least``.
 
     The surplus of the domains is measured by how they overlap, which makes a full step safe
     and one or two of them enough unless many rates are cut off. A text's gradient is its
@@ -136,7 +138,21 @@ def _rate(slopes: list[list[float]]) -> Column:
         return F.lit(1.0)
     steps = F.array(*(F.array(*map(F.lit, slope)) for slope in slopes))
     product = lambda slope: F.aggregate(F.zip_with(slope, F.col("chances"), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(steps, F.lit(1.0), lambda rate, slope: F.greatest(rate - product(slope), F.lit(0.0)))
+    return F.aggregate(steps, F.lit(1.0), lambda rate, slope: F.greatest(rate - product(slope), F.lit(least)))
+
+
+def reachable_targets(present: Mapping[str, float], targets: Mapping[str, float], growth: float) -> dict[str, float]:
+    """Targets that domains can reach if no text is left out and tokens grow ``growth`` times at most.
+
+    ``present`` has the tokens of each domain now. Targets of domains without tokens are shared
+    out among the others. If a domain has too much for its target, all targets move towards the
+    present shares, just as far as that domain needs.
+    """
+    names = [name for name in targets if present.get(name, 0) > 0]
+    held, wanted = sum(present[name] for name in names), sum(targets[name] for name in names)
+    shares = {name: (present[name] / held, targets[name] / (wanted or 1.0)) for name in names}
+    moved = max((((now / growth - goal) / (now - goal)) for now, goal in shares.values() if now / growth > goal), default=0.0)
+    return {name: goal + moved * (now - goal) for name, (now, goal) in shares.items()}
 
 
 def take_at_rates(documents: DataFrame, rates: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -30,11 +30,32 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return named.where("accepted").select(*docs.columns)
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Keep the longest text of each ``doc_id``, and one row of each text without an id.
+
+    Adds ``node``, the id or, for want of one, a number above 2 ** 62 made from the text.
+    """
+    made = F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    docs = docs.withColumn("node", F.coalesce(F.col("doc_id").cast("long"), made))
+    again = docs.groupBy("node").agg(F.count("*").alias("rows")).where("rows > 1").select("node")
+    again = reuse(again)
+    if again.isEmpty():
+        return docs
+    names = [name for name in docs.columns if name != "node"]
+    longest = F.max(F.struct(F.length("text").alias("size"), F.struct(*names).alias("row")))
+    first = docs.join(again, "node", "left_semi").groupBy("node").agg(longest.alias("best"))
+    return reuse(docs.join(again, "node", "left_anti").select(*names, "node").unionAll(first.select("best.row.*", "node")))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-duplicates."""
-    groups = similar_text_groups(docs, size=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates: that of smallest id, in a single row.
+
+    Documents without an id take part, and stay if no document with an id is like them.
+    """
+    single = one_row_per_id(docs)
+    groups = similar_text_groups(single, size=5, percent=80, id_column="node")
+    kept = groups.where("node = component_id").select("node")
+    return single.join(kept, "node", "left_semi").select(*docs.columns)
 
 
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,3 +32,15 @@ def test_mix_keeps_every_document(spark):
     share = {lang: n / len(mixed) for lang, n in Counter(row["lang"] for row in mixed).items()}
     assert share["en"] > 60 / 230 and share["de"] < 100 / 230
     assert abs(share["it"] - 30 / 230) < 0.05
+
+
+def test_repeated_rows_and_rows_without_id_stay_once(spark):
+    texts = [prose("en", 60, i) for i in range(6)]
+    ids = [(1, 0), (1, 0), (2, 1), (3, 1), (4, 2), (None, 2), (None, 3), (None, 3), (None, 4), (5, 5), (5, 0)]
+    given = [(i, texts[k], "en", "s", len(texts[k])) for i, k in ids]
+    given[-1] = (5, "short", "en", "s", 5)
+    docs = spark.createDataFrame(given, SCHEMA)
+    single = corpus_pipeline.one_of_each_group(spark, docs, "")
+    left = corpus_pipeline.fresh_passages(spark, single, "").collect()
+    found = sorted((row["doc_id"] or 0, texts.index(row["text"])) for row in left)
+    assert found == [(0, 3), (0, 4), (1, 0), (2, 1), (4, 2), (5, 5)]

@@ -6,7 +6,8 @@ tables are fitted together by stochastic gradient descent. Since the model is li
 runs, scoring adds up one row of class weights for each.
 
 A part of the sample is kept out of the descent. It sets the temperature at which scores
-are true probabilities, and the score below which a text is rejected.
+are true probabilities, and the score below which a text is rejected: the score that texts
+in languages left out of a trial fit stay under, unless too many rightly named texts do so too.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ WIDTH = 16
 SLICE_BYTES = 1 << 20
 #: Share of rightly named texts that rejection may cost.
 LOST_SHARE = 0.001
-#: A text is kept in any case if its score is so many times that of a blind guess.
-NEAR_CHANCE = 1.5
+#: Trial fits, each without some of the languages, that show how foreign texts score.
+TRIALS = 4
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[9:14] = 32
@@ -115,12 +116,27 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return grown / grown.sum(1, keepdims=True)
 
 
-def _descend(names: list[str], x: list, y: np.ndarray, epochs: int = 12, batch: int = 32, rate: float = 40.0) -> LanguageModel:
+def _descend(names: list[str], x: list, y: np.ndarray) -> LanguageModel:
     rng = np.random.default_rng(7)
     order = rng.permutation(len(y))
     held, train = (order[: len(y) // 5], order[len(y) // 5 :]) if len(y) >= 20 else (order, order)
+    weights, bias = _train(x, y, train, len(names), rng)
+    logits, truth = _logits(x, held, weights, bias), y[held]
+    loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
+    temperature = min(np.geomspace(0.2, 5, 33), key=loss)
+    scores = _softmax(logits / temperature)
+    right = scores.max(1)[scores.argmax(1) == truth]
+    foreign = _foreign_scores(x, y, held, train, len(names), temperature)
+    least = float(np.quantile(right, LOST_SHARE)) if len(right) else 0.0
+    if len(foreign):
+        least = min(least, float(np.quantile(foreign, 1 - LOST_SHARE)))
+    return LanguageModel(names, weights, bias, float(temperature), least)
+
+
+def _train(x: list, y: np.ndarray, train: np.ndarray, classes: int, rng: np.random.Generator, epochs: int = 12, batch: int = 32, rate: float = 40.0) -> tuple[np.ndarray, np.ndarray]:
+    """Class weights of each subword, and the bias, after descent over the rows ``train``."""
     table = rng.normal(0, 0.5, (1 << TABLE_BITS, WIDTH)).astype(np.float32)
-    head, bias = rng.normal(0, 0.5, (WIDTH, len(names))).astype(np.float32), np.zeros(len(names), np.float32)
+    head, bias = rng.normal(0, 0.5, (WIDTH, classes)).astype(np.float32), np.zeros(classes, np.float32)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         train = rng.permutation(train)
@@ -135,15 +151,24 @@ def _descend(names: list[str], x: list, y: np.ndarray, epochs: int = 12, batch:
             head -= 0.02 * step * mean.T @ error
             bias -= 0.005 * step * error.sum(0)
             table -= step * to_table
-    weights = np.concatenate([table @ head, np.zeros((1, len(names)), np.float32)]).astype(np.float32)
-    logits = np.concatenate([_dense(x, held[k : k + 100]) @ weights[:-1] for k in range(0, len(held), 100)]) + bias
-    truth = y[held]
-    loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
-    temperature = min(np.geomspace(0.2, 5, 33), key=loss)
-    scores = _softmax(logits / temperature)
-    right = scores.max(1)[scores.argmax(1) == truth]
-    least = min(NEAR_CHANCE / len(names), float(np.quantile(right, LOST_SHARE))) if len(right) else 0.0
-    return LanguageModel(names, weights, bias, float(temperature), least)
+    return np.concatenate([table @ head, np.zeros((1, classes), np.float32)]).astype(np.float32), bias
+
+
+def _logits(x: list, rows: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return np.concatenate([_dense(x, rows[k : k + 100]) @ weights[:-1] for k in range(0, len(rows), 100)]) + bias
+
+
+def _foreign_scores(x: list, y: np.ndarray, held: np.ndarray, train: np.ndarray, classes: int, temperature: float) -> np.ndarray:
+    """Scores of held-out texts from fits that know at least two languages, but not theirs."""
+    found = [np.zeros(0)]
+    turns = min(classes, TRIALS)
+    for turn in range(turns):
+        known = np.flatnonzero(np.arange(classes) % turns != turn)
+        inside, strange = train[np.isin(y[train], known)], held[~np.isin(y[held], known)]
+        if len(known) > 1 and len(inside) and len(strange):
+            fitted = _train(x, np.searchsorted(known, y), inside, len(known), np.random.default_rng(7))
+            found.append(_softmax(_logits(x, strange, *fitted) / temperature).max(1))
+    return np.concatenate(found)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

@@ -123,6 +123,16 @@ def test_language_model_names_held_out_texts(spark):
     assert {row["lang_pred"] for row in named if row["doc_id"] >= 500} == {"und"}
 
 
+def test_texts_in_other_languages_are_rejected(spark):
+    letters = {"en": "abcdef", "de": "ghijkl", "fr": "mnopqr", "es": "stuvwx", "other": "yz0123"}
+    text = lambda lang: " ".join("".join(DRAW.choices(letters[lang] + "aeiost", k=5)) for _ in range(40))
+    rows = [(i, text(lang), lang) for i, lang in enumerate([*letters] * 80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    named = identify_language(documents, fit_language_model(documents.where("doc_id < 300 and lang != 'other'"))).where("doc_id >= 300").collect()
+    kept = Counter(row["lang"] for row in named if row["accepted"])
+    assert kept["other"] <= 2 and sum(kept.values()) - kept["other"] >= 78
+
+
 def test_quality_model_tells_held_out_texts(spark):
     rows = [(i, " ".join(w + "!!" * (1 - i % 2) for w in words(20)), i % 2) for i in range(200)]
     documents = spark.createDataFrame(rows + [(500, None, None)], "doc_id long, text string, quality int")

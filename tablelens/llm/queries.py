@@ -72,8 +72,11 @@ def packing_rows(documents: DataFrame) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of each document in training sequences of 2048 words, no two of one source or text together."""
-    return pack_sequences(packing_rows(table(spark, data_dir, "documents")), capacity=2048)
+    """Place of each document in training sequences of 2048 words, no two of one source or near-duplicate group together."""
+    documents = table(spark, data_dir, "documents")
+    groups = similar_text_groups(documents, size=5, percent=80).groupBy("doc_id").agg(F.min("component_id").alias("duplicate_group"))
+    rows = packing_rows(documents).drop("duplicate_group").join(groups, "doc_id", "left")
+    return pack_sequences(rows, capacity=2048)
 
 
 def language_mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from tablelens.llm.packing import pack_sequences
 from tablelens.llm.pages import extract_main_text, fit_page_model
 from tablelens.llm.passages import remove_repeated_passages
 from tablelens.llm.quality import fit_quality_model, score_quality
+from tablelens.llm.queries import packed_documents
 from tablelens.llm.shingles import similar_text_groups
 from tablelens.llm.suffix_tree import score_texts
 from tablelens.llm.vectors import top_products
@@ -196,3 +197,14 @@ def test_packing_keeps_every_token_and_no_conflict(spark):
                 at += n
             assert at <= 100
     assert all(n == 1 for (name, source), n in held.items() if name is not None and source is not None)
+
+
+def test_near_copies_are_packed_apart(spark, scratch_dir):
+    """Near copies from different sources, which differ in one word."""
+    rows = []
+    for i in range(12):
+        text = words(60)
+        rows += [(2 * i, " ".join(text), f"a{i}", "en"), (2 * i + 1, " ".join([*text[:-1], "changed"]), f"b{i}", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{scratch_dir}/documents.parquet")
+    place = {row["doc_id"]: row["sequence_id"] for row in packed_documents(spark, scratch_dir).collect()}
+    assert len(place) == 24 and all(place[2 * i] != place[2 * i + 1] for i in range(12))

@@ -6,9 +6,14 @@ quality, toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelens.llm.divergence import source_divergence
+from tablelens.llm.filters import audit_filters, document_failures
 from tablelens.llm.language import fit_language_model, identify_language
 from tablelens.llm.mixing import mixing_rates, word_count
 from tablelens.llm.packing import pack_sequences
@@ -17,6 +22,7 @@ from tablelens.llm.passages import remove_repeated_passages
 
 from tablelens.llm.quality import fit_quality_model, score_quality
 from tablelens.llm.shingles import similar_text_groups
+from tablelens.llm.slack_packing import pack_tokens
 from tablelens.llm.suffix_tree import score_texts
 from tablelens.llm.vectors import near_duplicate_vectors, top_products
 
@@ -106,3 +112,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, fit_page_model(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order in which they can run."""
+    rows = document_failures(table(spark, data_dir, "documents"))
+    # Counted first, so that an id or source with very many rows is no hot key of the join.
+    rows = rows.groupBy("doc_id", "source", *"ABCDE").agg(F.count("*").alias("row_count"))
+    marks = [F.max(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    rows = rows.join(labels, "doc_id", "left")
+    audited = audit_filters(rows, {name: F.col(name) for name in "ABCDE"}, F.col("source"), {"good": F.col("quality"), "toxic": F.col("toxic")})
+    return audited.drop("filter")
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in wording, and the terms typical of each."""
+    return source_divergence(table(spark, data_dir, "documents"))
+
+
+def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every token of the documents in sequences of 1024, with a digest of each piece.
+
+    The vocabulary is ``byte_bpe_50k`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_text()
+    packed = pack_tokens(table(spark, data_dir, "documents"), ranks)
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -16,6 +16,8 @@ From the facts follow the variable type of every column:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,15 +43,18 @@ def _facts_exprs(c: ColumnInfo, keywords: tuple[str, ...]) -> list[Column]:
 
 
 def column_facts(
-    df: DataFrame, columns: list[str] | None = None, keywords: tuple[str, ...] = L.ORDINAL_KEYWORDS
+    df: DataFrame, columns: list[str] | None = None, keywords: tuple[str, ...] = L.ORDINAL_KEYWORDS, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per column: position, storage type, family, row, missing and present
-    counts, fractional count (numeric) and ordinal keyword hits (text)."""
+    counts, fractional count (numeric) and ordinal keyword hits (text).
+
+    With ``by``, a row per group and column. All counts can be added up over parts of a table.
+    """
     cols = ty.columns_of(df, columns)
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for c in cols:
         aggs += _facts_exprs(c, keywords)
-    wide = df.agg(*aggs)
+    wide = df.groupBy(*by).agg(*aggs)
     present = set(wide.columns)
 
     def fact(prefix: str, c: ColumnInfo) -> Column:
@@ -70,7 +75,7 @@ def column_facts(
             for c in cols
         ]
     )
-    return wide.select(F.col("_rows").alias("row_count"), F.inline(entries)).withColumn(
+    return wide.select(*by, F.col("_rows").alias("row_count"), F.inline(entries)).withColumn(
         "non_null_count", F.col("row_count") - F.col("null_count")
     )
 

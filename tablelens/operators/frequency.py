@@ -4,7 +4,7 @@ All are read off frequency tables, one row per (column, distinct present value),
 by one shuffle with map-side partial counting. A value held by a third of all rows is
 one row after the map side, so hot values cost nothing extra. Per-column results
 (distinct count, top value) are plain aggregates over the frequency table, never
-windows over a whole column.
+windows over a whole column or sorts. Long texts are counted by digest.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     if num:
         parts.append(LF.numeric_freq(df, num).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
     if cat:
-        parts.append(LF.categorical_freq(df, cat).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+        parts.append(LF.text_freq(df, cat).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
     if tmp:
         parts.append(LF.temporal_freq(df, tmp).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
     base = LF.column_frame(df.sparkSession, cols)
@@ -84,20 +84,49 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return out.select("column_name", "column_position", dc.alias("distinct_count")).orderBy("column_position")
 
 
-def top_from_freq(freq: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group: the value held by most rows (smallest among ties), its count, the
-    present total and the number of distinct values, as one aggregate."""
-    best = F.min(F.struct((-F.col("cnt")).alias("neg"), F.col(value).alias("v")))
-    return freq.groupBy(*keys).agg(
-        best.alias("_best"),
-        F.sum("cnt").alias("non_null_count"),
-        F.count(F.lit(1)).alias("distinct_count"),
-    ).select(
-        *keys,
-        F.col("_best.v").alias("top"),
-        (-F.col("_best.neg")).alias("top_count"),
-        "non_null_count",
-        "distinct_count",
+def top_from_freq(freq: DataFrame, names: list[str], *value: str) -> DataFrame:
+    """Per column in ``names``: the first ``value`` in order among those held by most rows, with
+    its count, the present total and the number of distinct values.
+
+    ``freq`` has a row with ``column_name`` and ``cnt`` for each distinct value; further ``value``
+    expressions break ties and are returned as ``top1`` and so on. All columns share one aggregate
+    without grouping keys, so that no row is sorted or shuffled: a task ships one row.
+    """
+    # Written as SQL text: a wide table would need thousands of calls to build these columns.
+    best = ", ".join(["-cnt AS neg", *[f"{v} AS top{k or ''}" for k, v in enumerate(value)]])
+    numbered = freq.select(F.array_position(F.lit(names), F.col("column_name")).alias("c"), "cnt", F.expr(f"struct({best})").alias("best"))
+    aggs = [
+        F.expr(f"struct(min(best) FILTER (WHERE c = {i}) AS best, sum(cnt) FILTER (WHERE c = {i}) AS n, count(*) FILTER (WHERE c = {i}) AS d)").alias(f"c{i}")
+        for i in range(1, len(names) + 1)
+    ]
+    rows = F.posexplode(F.array(*[f"c{i}" for i in range(1, len(names) + 1)])).alias("i", "c")
+    tops = numbered.agg(*aggs).select(rows).where("c.d > 0")
+    name = F.element_at(F.lit(names), F.col("i") + 1)
+    return tops.select(
+        name.alias("column_name"),
+        *[f"c.best.top{k or ''}" for k in range(len(value))],
+        (-F.col("c.best.neg")).alias("top_count"),
+        F.col("c.n").alias("non_null_count"),
+        F.col("c.d").alias("distinct_count"),
+    )
+
+
+def top_texts(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
+    """Most frequent value of each text column, as :func:`top_from_freq`; none for empty columns.
+
+    Values are counted by their heads and digests. Only for a winner too long to be its own head
+    is the table read again, for the rows that begin like it: the smallest of its texts that
+    occur as often is the top value.
+    """
+    tops = top_from_freq(LF.text_freq(df, cols), [c.name for c in cols], "head", "digest IS NOT NULL")
+    # One row for each column of the table.
+    cut = F.broadcast(tops.where("top1").select("column_name", F.col("top").alias("head"), "top_count"))
+    value = F.col("value")
+    alike = LF.categorical_long(df, cols).where(F.octet_length(value) > LF.HEAD).join(cut, "column_name").where(value.startswith(F.col("head")))
+    texts = alike.groupBy("column_name", "top_count", F.sha2(value, 256)).agg(F.count(F.lit(1)).alias("cnt"), F.first("value").alias("value"))
+    whole = texts.where("cnt = top_count").groupBy("column_name").agg(F.min("value").alias("whole"))
+    return tops.join(F.broadcast(whole), "column_name", "left").select(
+        "column_name", F.when(F.col("top1"), F.col("whole")).otherwise(F.col("top")).alias("top"), "top_count", "non_null_count", "distinct_count"
     )
 
 
@@ -114,10 +143,10 @@ def top_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     cat = [c for c in cols if c.family == ty.CATEGORICAL]
     tmp = [c for c in cols if c.family == ty.TEMPORAL]
     if cat:
-        parts.append(top_from_freq(LF.categorical_freq(df, cat), ["column_name"], "value"))
+        parts.append(top_texts(df, cat))
     if tmp:
         dates = [c.name for c in tmp if isinstance(c.dtype, T.DateType)]
-        t = top_from_freq(LF.temporal_freq(df, tmp), ["column_name"], "t")
+        t = top_from_freq(LF.temporal_freq(df, tmp), [c.name for c in tmp], "t")
         text = F.when(F.col("column_name").isin(dates), X.time_text(F.col("top"), date_only=True)).otherwise(
             X.time_text(F.col("top"))
         ) if dates else X.time_text(F.col("top"))

@@ -11,12 +11,16 @@ one representation:
 
 Missing values are dropped in the long form; counts of missing cells come from
 :mod:`tablelens.operators.missing`, so all-missing columns are restored by joining
-onto :func:`column_frame`.
+onto :func:`column_frame`. Columns named in ``keep`` (a group, a part of the table) are
+carried along, and frequencies are then counted within them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +28,9 @@ from tablelens.functions import expressions as X
 from tablelens.functions import types as ty
 from tablelens.functions.types import ColumnInfo
 
+#: Longest text, in bytes, that is grouped as it is.
+HEAD = 64
+
 COLUMN_FRAME_SCHEMA = T.StructType(
     [
         T.StructField("column_name", T.StringType(), False),
@@ -36,21 +43,27 @@ COLUMN_FRAME_SCHEMA = T.StructType(
 
 def column_frame(spark: SparkSession, cols: list[ColumnInfo]) -> DataFrame:
     """One row per column, built from the schema (its size is the table's width)."""
-    rows = [(c.name, c.position, c.storage_type, c.family) for c in cols]
-    return spark.createDataFrame(rows, COLUMN_FRAME_SCHEMA)
+    rows = {
+        "column_name": pa.array([c.name for c in cols], pa.string()),
+        "column_position": pa.array([c.position for c in cols], pa.int32()),
+        "storage_type": pa.array([c.storage_type for c in cols], pa.string()),
+        "type_family": pa.array([c.family for c in cols], pa.string()),
+    }
+    # From Arrow, as Spark keeps such a table in its plan and needs no Python to read it.
+    return spark.createDataFrame(pa.table(rows), COLUMN_FRAME_SCHEMA)
 
 
-def unpivot_values(df: DataFrame, values: dict[str, object], value_type: T.DataType) -> DataFrame:
-    """``(column_name, v)``: one row per input row and named expression, by ``unpivot``.
+def unpivot_values(df: DataFrame, values: dict[str, object], value_type: T.DataType, keep: Sequence[str] = ()) -> DataFrame:
+    """``(keep..., column_name, v)``: one row per input row and named expression, by ``unpivot``.
 
-    ``values`` maps each output column name to an expression of type ``value_type``.
+    ``values`` maps each output column name to an expression of type ``value_type``. The columns
+    in ``keep`` are carried along; their names must differ from those in ``values``.
     """
     if not values:
-        spark = df.sparkSession
-        schema = T.StructType([T.StructField("column_name", T.StringType()), T.StructField("v", value_type)])
-        return spark.createDataFrame([], schema)
-    wide = df.select(*[v.alias(name) for name, v in values.items()])
-    return wide.unpivot([], [X.col(name) for name in values], "column_name", "v")
+        none = [F.lit(None).cast("string").alias("column_name"), F.lit(None).cast(value_type).alias("v")]
+        return df.select(*keep, *none).where(F.lit(False))
+    wide = df.select(*keep, *[v.alias(name) for name, v in values.items()])
+    return wide.unpivot(list(keep), [X.col(name) for name in values], "column_name", "v")
 
 
 def numeric_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
@@ -80,21 +93,21 @@ def numeric_values_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     return long.select("column_name", F.col("v").alias("x")).where(F.col("x").isNotNull())
 
 
-def categorical_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
+def categorical_long(df: DataFrame, cols: list[ColumnInfo], keep: Sequence[str] = ()) -> DataFrame:
     """``(column_name, value)`` for every present categorical value, as text."""
     values = {c.name: X.categorical_text(c.name, c.dtype) for c in cols}
-    long = unpivot_values(df, values, T.StringType())
-    return long.select("column_name", F.col("v").alias("value")).where(F.col("value").isNotNull())
+    long = unpivot_values(df, values, T.StringType(), keep)
+    return long.select(*keep, "column_name", F.col("v").alias("value")).where(F.col("value").isNotNull())
 
 
-def temporal_long(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
+def temporal_long(df: DataFrame, cols: list[ColumnInfo], keep: Sequence[str] = ()) -> DataFrame:
     """``(column_name, t)`` for every present time value, as ``timestamp_ntz``."""
     values = {c.name: X.utc_wall_clock(c.name, c.dtype) for c in cols}
-    long = unpivot_values(df, values, T.TimestampNTZType())
-    return long.select("column_name", F.col("v").alias("t")).where(F.col("t").isNotNull())
+    long = unpivot_values(df, values, T.TimestampNTZType(), keep)
+    return long.select(*keep, "column_name", F.col("v").alias("t")).where(F.col("t").isNotNull())
 
 
-def numeric_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
+def numeric_freq(df: DataFrame, cols: list[ColumnInfo], keep: Sequence[str] = ()) -> DataFrame:
     """``(column_name, ikey, dkey, skey, x, cnt)``: one row per distinct present value.
 
     Columns are grouped by key type (integral and boolean as bigint, floating as double,
@@ -112,14 +125,13 @@ def numeric_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
     for key, key_type, members, idx in kinds:
         if not members:
             continue
-        long = unpivot_values(df, {c.name: X.exact_key(c.name, c.dtype)[idx] for c in members}, key_type)
-        agg = long.where(F.col("v").isNotNull()).groupBy("column_name", F.col("v").alias(key)).agg(
+        long = unpivot_values(df, {c.name: X.exact_key(c.name, c.dtype)[idx] for c in members}, key_type, keep)
+        agg = long.where(F.col("v").isNotNull()).groupBy(*keep, "column_name", F.col("v").alias(key)).agg(
             F.count(F.lit(1)).alias("cnt")
         )
         parts.append(agg)
     if not parts:
-        schema = "column_name string, ikey bigint, dkey double, skey string, x double, cnt bigint"
-        return df.sparkSession.createDataFrame([], schema)
+        parts = [unpivot_values(df, {}, T.LongType(), keep).select(*keep, "column_name", F.col("v").alias("ikey"), F.col("v").alias("cnt"))]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -127,15 +139,33 @@ def numeric_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
         if key not in out.columns:
             out = out.withColumn(key, F.lit(None).cast(key_type))
     x = F.coalesce(F.col("ikey").cast("double"), F.col("dkey"), F.col("skey").cast("double"))
-    return out.select("column_name", "ikey", "dkey", "skey", x.alias("x"), "cnt")
+    return out.select(*keep, "column_name", "ikey", "dkey", "skey", x.alias("x"), "cnt")
 
 
-def categorical_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
+def categorical_freq(df: DataFrame, cols: list[ColumnInfo], keep: Sequence[str] = ()) -> DataFrame:
     """``(column_name, value, cnt)``: one row per distinct present text value."""
-    return categorical_long(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return categorical_long(df, cols, keep).groupBy(*keep, "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def text_key(value: Column) -> list[Column]:
+    """Columns ``head`` and ``digest`` that stand for a text wherever only equality counts.
+
+    Values of up to HEAD bytes are their own ``head``, with a NULL ``digest``. Longer ones are
+    known by their first HEAD characters and 128 bits of their SHA-256, so that no long text is
+    shuffled. Ordering by ``head``, NULL digests first, never puts a value before a smaller one.
+    """
+    short = F.octet_length(value) <= HEAD
+    digest = F.substring(F.unhex(F.sha2(value, 256)), 1, 16)
+    return [F.when(short, value).otherwise(F.left(value, F.lit(HEAD))).alias("head"), F.when(~short, digest).alias("digest")]
+
+
+def text_freq(df: DataFrame, cols: list[ColumnInfo], keep: Sequence[str] = ()) -> DataFrame:
+    """``(column_name, head, digest, cnt)``: one row per distinct present text, by :func:`text_key`."""
+    keyed = categorical_long(df, cols, keep).select(*keep, "column_name", *text_key(F.col("value")))
+    return keyed.groupBy(*keep, "column_name", "head", "digest").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def temporal_freq(df: DataFrame, cols: list[ColumnInfo]) -> DataFrame:
+def temporal_freq(df: DataFrame, cols: list[ColumnInfo], keep: Sequence[str] = ()) -> DataFrame:
     """``(column_name, t, cnt)``: one row per distinct present time."""
-    return temporal_long(df, cols).groupBy("column_name", "t").agg(F.count(F.lit(1)).alias("cnt"))
+    return temporal_long(df, cols, keep).groupBy(*keep, "column_name", "t").agg(F.count(F.lit(1)).alias("cnt"))
 

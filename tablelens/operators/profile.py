@@ -23,7 +23,7 @@ from tablelens.functions import types as ty
 from tablelens.operators import classify as C
 from tablelens.operators import longform as LF
 from tablelens.operators import numeric as N
-from tablelens.operators.frequency import distinct_counts, top_from_freq
+from tablelens.operators.frequency import distinct_counts, top_from_freq, top_texts
 from tablelens.sources.checkpoint import reuse
 
 PROFILE_SCHEMA = T.StructType(
@@ -87,9 +87,7 @@ def _numeric_part(df: DataFrame, cols: list[ty.ColumnInfo]) -> DataFrame:
 
 
 def _categorical_part(df: DataFrame, cols: list[ty.ColumnInfo]) -> DataFrame:
-    freq = LF.categorical_freq(df, cols)
-    tops = top_from_freq(freq, ["column_name"], "value")
-    return tops.select(
+    return top_texts(df, cols).select(
         "column_name",
         "distinct_count",
         F.col("top").alias("mode_value"),
@@ -100,7 +98,7 @@ def _categorical_part(df: DataFrame, cols: list[ty.ColumnInfo]) -> DataFrame:
 
 def _temporal_part(df: DataFrame, cols: list[ty.ColumnInfo]) -> DataFrame:
     freq = reuse(LF.temporal_freq(df, cols))
-    tops = top_from_freq(freq, ["column_name"], "t")
+    tops = top_from_freq(freq, [c.name for c in cols], "t")
     ext = freq.groupBy("column_name").agg(F.min("t").alias("min_time"), F.max("t").alias("max_time"))
     dates = [c.name for c in cols if isinstance(c.dtype, T.DateType)]
     text = X.time_text(F.col("top"))

@@ -45,7 +45,7 @@ def temporal_summary(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """
     cols = ty.family_columns(df, ty.TEMPORAL, columns)
     freq = reuse(LF.temporal_freq(df, cols))
-    tops = top_from_freq(freq, ["column_name"], "t")
+    tops = top_from_freq(freq, [c.name for c in cols], "t")
     ext = freq.groupBy("column_name").agg(F.min("t").alias("min_time"), F.max("t").alias("max_time"))
     dates = [c.name for c in cols if isinstance(c.dtype, T.DateType)]
     out = LF.column_frame(df.sparkSession, cols).join(tops, "column_name", "left").join(ext, "column_name", "left")

@@ -23,9 +23,14 @@ from tablelens.operators import missing as M
 from tablelens.operators import numeric as N
 from tablelens.operators import profile as P
 from tablelens.operators import temporal as Tm
+from tablelens.operators.correlation import numeric_correlations as correlations
+from tablelens.operators.drift import profile_drift as drift
+from tablelens.operators.grouped_profile import profile_by_group as grouped_profile
 from tablelens.operators.joined import missing_after_left_join
+from tablelens.operators.links import table_links as links
 from tablelens.operators.quantiles import approx_quantiles
-from tablelens.sources.tables import ProfileStore, has_table, job_folder, read_table, table_path, write_table
+from tablelens.operators.variants import label_variants as variants
+from tablelens.sources.tables import ProfileStore, has_table, job_folder, read_table, read_tables, table_path, write_table
 
 RETAIL_TABLES = ["purchases", "survey_responses", "products", "stores"]
 
@@ -397,3 +402,33 @@ def text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which purchases columns go missing together, and in how many rows."""
     return D.missing_patterns(_purchases(spark, data_dir))
+
+
+# Comparisons between columns, tables, groups and periods
+
+
+def profile_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full profile of every purchases column within each store."""
+    return grouped_profile(_purchases(spark, data_dir), "store_id")
+
+
+def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each purchases column changed with the start of 2025."""
+    df = _purchases(spark, data_dir)
+    later = F.col("purchased_at") >= F.lit("2025-01-01 00:00:00").cast("timestamp_ntz")
+    return drift(df, later, [c for c in df.columns if c != "purchased_at"])
+
+
+def table_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that link the four tables, with the rows that point to nothing."""
+    return links(read_tables(spark, data_dir, RETAIL_TABLES))
+
+
+def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every pair of numeric survey columns."""
+    return correlations(_survey(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of one value in the text columns of purchases and survey answers."""
+    return _per_table(spark, data_dir, ["purchases", "survey_responses"], variants)

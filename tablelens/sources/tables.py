@@ -33,8 +33,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether ``data_dir`` holds table ``name``."""
+    return has_table_at(spark, table_path(data_dir, name))
+
+
+def has_table_at(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet table at ``path``."""
     try:
-        spark.read.parquet(table_path(data_dir, name))
+        spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -19,6 +19,10 @@ from tablelens.functions import types as ty
 from tablelens.operators import longform as LF
 
 
+LINKS = """from_table string, from_column string, to_table string, to_column string,
+    from_values bigint, shared_values bigint, shared_pct double, orphan_rows bigint"""
+
+
 def table_links(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each ordered pair of columns of different ``tables`` that share a value.
 
@@ -44,13 +48,15 @@ def _links(tables: Mapping[str, DataFrame], holds, kind: T.DataType, key: list[s
         rows = rows.select(F.col("column_name").cast("int").alias("c"), *(["v"] if key == ["v"] else LF.text_key(F.col("v"))))
         long = rows if long is None else long.unionAll(rows)
 
+    if not names:
+        return next(iter(tables.values())).sparkSession.createDataFrame([], LINKS)
     columns = range(len(names))
     by_value = long.groupBy(*key).agg(*[F.expr(f"count_if(c = {i})").alias(f"n{i}") for i in columns])
-    held = F.expr("array(" + ", ".join(f"n{i} > 0" for i in columns) + ")") if names else F.array()
+    held = F.expr("array(" + ", ".join(f"n{i} > 0" for i in columns) + ")")
     patterns = by_value.groupBy(held.alias("held")).agg(
         F.count(F.lit(1)).alias("values"), *[F.expr(f"sum(n{i})").alias(f"n{i}") for i in columns]
     )
-    rows = F.expr("array(" + ", ".join(f"n{i}" for i in columns) + ")") if names else F.array().cast("array<long>")
+    rows = F.expr("array(" + ", ".join(f"n{i}" for i in columns) + ")")
     one = patterns.select("held", "values", F.posexplode(rows).alias("i", "rows")).where("rows > 0")
     two = one.select("i", "values", "rows", F.posexplode("held").alias("j", "both"))
 

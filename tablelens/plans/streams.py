@@ -59,14 +59,14 @@ def stream_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact fourteen-statistic summary of purchase price over the stream."""
     src = table_path(data_dir, "purchases")
-    s = R.running_numeric_summary(spark, src, _state(spark, "stream_price_freq", src), ["price"])
+    s = R.running_numeric_summary(spark, src, _state(spark, "stream_numeric_summary", src), ["price"])
     return s.drop("outlier_count")
 
 
 def stream_outlier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier share of purchase price against the fences of everything received."""
     src = table_path(data_dir, "purchases")
-    return R.running_outlier_share(spark, src, _state(spark, "stream_price_freq", src), ["price"])
+    return R.running_outlier_share(spark, src, _state(spark, "stream_outlier_share", src), ["price"])
 
 
 def stream_survey_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ State per job:
 
 * counts, missing cells, type facts, moments, time extremes, per-day counts: one
   aggregation buffer per column (or per day), emitted in complete mode;
-* exact distinct counts: the set of distinct keys (``dropDuplicates``), each key
-  emitted once when first seen;
-* frequency tables for top values and exact quartiles: one row per distinct value,
-  emitted in update mode; the sink keeps only what changed.
+* top values: one count per distinct value, emitted in update mode; the sink keeps only each
+  column's leader;
+* exact distinct counts and quartiles: the counts of each batch's values, in files that are
+  merged as they grow in number (:mod:`tablelens.streaming.generations`).
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from tablelens.operators import classify as C
 from tablelens.operators import longform as LF
 from tablelens.operators import numeric as N
 from tablelens.operators.quantiles import by_range
+from tablelens.streaming.generations import CountGenerations
 from tablelens.streaming.source import (
     overwrite_table,
     read_once,
@@ -95,58 +96,37 @@ def _scalar_text_key(c: ty.ColumnInfo) -> F.Column:
 def running_column_counts(spark: SparkSession, path: str, state: str, max_files: int | None = None) -> DataFrame:
     """Running present counts and exact distinct counts per scalar column.
 
-    Present counts are one aggregation buffer per column; distinct counts come from the
-    set of distinct ``(column, key)`` pairs in the state store, each pair emitted once
-    when first seen and counted in its batch's partition.
+    Both come from one stream, so they always cover the same files. Each batch stores how often
+    each value occurs in it; long texts are stored as digests.
     """
     cols = [c for c in _schema_cols(spark, path) if c.family != ty.UNSUPPORTED]
-    counts_path, keys_path = f"{state}/present", f"{state}/new_keys"
-
-    present = stream_table(spark, path, max_files).agg(
-        *[F.count_if(~X.is_missing(c.name, c.dtype)).alias(f"_n{c.position}") for c in cols]
-    )
-
-    def counts_sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.inline(_long_entries(cols, "_n"))).write.mode("overwrite").parquet(counts_path)
-
-    run_available(present, counts_sink, f"{state}/checkpoint_present", "complete")
-
+    counts = CountGenerations(spark, f"{state}/values", "column_name string, head string, digest binary, cnt bigint")
     values = {c.name: _scalar_text_key(c) for c in cols}
-    long = LF.unpivot_values(stream_table(spark, path, max_files), values, T.StringType())
-    keys = long.select("column_name", F.col("v").alias("key")).where(F.col("key").isNotNull())
-    first_seen = keys.dropDuplicates(["column_name", "key"])
-
-    def keys_sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.groupBy("column_name").agg(F.count(F.lit(1)).alias("new_keys")), batch_id, keys_path)
 
-    run_available(first_seen, keys_sink, f"{state}/checkpoint_keys", "append")
-
-    base = LF.column_frame(spark, cols)
-    nn = read_or_empty(spark, counts_path, "column_name string, column_position int, null_count bigint")
-    nk = read_or_empty(spark, keys_path, "column_name string, new_keys bigint, batch_id bigint")
-    distinct = nk.groupBy("column_name").agg(F.sum("new_keys").alias("distinct_count"))
-    out = base.join(nn.select("column_name", F.col("null_count").alias("non_null_count")), "column_name", "left")
-    out = out.join(distinct, "column_name", "left")
-    return out.orderBy("column_position").select(
-        "column_name",
-        F.coalesce("non_null_count", F.lit(0).cast("bigint")).alias("non_null_count"),
-        F.coalesce("distinct_count", F.lit(0).cast("bigint")).alias("distinct_count"),
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        long = LF.unpivot_values(batch, values, T.StringType()).where(F.col("v").isNotNull())
+        keyed = long.select("column_name", *LF.text_key(F.col("v")))
+        counts.add(keyed.groupBy("column_name", "head", "digest").agg(F.count(F.lit(1)).alias("cnt")), batch_id)
+
+    run_available(stream_table(spark, path, max_files), sink, f"{state}/checkpoint")
+    found = counts.read().groupBy("column_name").agg(F.sum("cnt").alias("present"), F.count(F.lit(1)).alias("distinct"))
+    none = F.lit(0).cast("bigint")
+    return LF.column_frame(spark, cols).join(found, "column_name", "left").orderBy("column_position").select(
+        "column_name", F.coalesce("present", none).alias("non_null_count"), F.coalesce("distinct", none).alias("distinct_count")
     )
 
 
-def _numeric_stream_long(spark: SparkSession, path: str, columns: list[str], max_files: int | None) -> DataFrame:
-    cols = ty.numeric_columns(spark.read.parquet(path), columns, strict=True)
+def _numeric_long(rows: DataFrame, cols: list[ty.ColumnInfo]) -> DataFrame:
     values = {c.name: X.present_double(c.name, c.dtype) for c in cols}
-    long = LF.unpivot_values(stream_table(spark, path, max_files), values, T.DoubleType())
-    return long.select("column_name", F.col("v").alias("x"))
+    return LF.unpivot_values(rows, values, T.DoubleType()).select("column_name", F.col("v").alias("x")).where(F.col("x").isNotNull())
 
 
 def running_numeric_moments(
     spark: SparkSession, path: str, state: str, columns: list[str], max_files: int | None = None
 ) -> DataFrame:
     """Running count, mean, variance, deviation and bias-corrected shape per numeric column."""
-    long = _numeric_stream_long(spark, path, columns, max_files)
-    agg = N.moments_from_long(long.where(F.col("x").isNotNull()), ["column_name"])
+    cols = ty.numeric_columns(spark.read.parquet(path), columns, strict=True)
+    agg = N.moments_from_long(_numeric_long(stream_table(spark, path, max_files), cols), ["column_name"])
     result = f"{state}/result"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -283,20 +263,17 @@ def running_value_freq(
 ) -> DataFrame:
     """Exact running frequency table ``(column_name, x, cnt)`` of numeric columns.
 
-    The state store holds one count per distinct value; each batch's sink stores the
-    values whose count changed in that batch's partition. Counts only grow, so the
-    current count of a value is its largest stored count.
+    Each batch stores the counts of its own rows. They are merged as they grow in number, so a
+    refresh reads few files however many batches there were.
     """
-    long = _numeric_stream_long(spark, path, columns, max_files).where(F.col("x").isNotNull())
-    freq = long.groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("cnt"))
-    updates = f"{state}/freq_updates"
+    cols = ty.numeric_columns(spark.read.parquet(path), columns, strict=True)
+    counts = CountGenerations(spark, f"{state}/values", "column_name string, x double, cnt bigint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, batch_id, updates)
+        counts.add(_numeric_long(batch, cols).groupBy("column_name", "x").agg(F.count(F.lit(1)).alias("cnt")), batch_id)
 
-    run_available(freq, sink, f"{state}/checkpoint", "update")
-    stored = read_or_empty(spark, updates, "column_name string, x double, cnt bigint, batch_id bigint")
-    return stored.groupBy("column_name", "x").agg(F.max("cnt").alias("cnt"))
+    run_available(stream_table(spark, path, max_files), sink, f"{state}/checkpoint")
+    return counts.read()
 
 
 def summary_from_freq(freq: DataFrame, keys: list[str]) -> DataFrame:

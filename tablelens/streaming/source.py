@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Bumped whenever the layout of stored state changes, so old checkpoints are not reused.
-STATE_VERSION = "1"
+STATE_VERSION = "2"
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tablelens.functions.types import columns_of
 from tablelens.operators import approx as A
 from tablelens.operators import frequency as Fq
 from tablelens.operators import numeric as N
@@ -79,13 +80,13 @@ def test_approx_top_values_bounds(spark, odd_dir):
                 assert c >= 0.005 * n and abs(est - c) <= 0.001 * n
 
 
-def test_heavy_hitters_never_overestimate(spark):
-    # Invented skewed column: one value holds a third of the rows.
-    rows = [("c", "hot")] * 3000 + [("c", f"v{i % 700}") for i in range(6000)]
-    long = spark.createDataFrame(rows, "column_name string, value string").repartition(7)
-    hh = {r["value"]: r["counter"] for r in A.heavy_hitters(long, k=50).collect()}
-    assert 3000 - 9000 / 51 <= hh["hot"] <= 3000
-    assert all(v <= 9 for k, v in hh.items() if k != "hot")
+def test_frequent_values_of_a_skewed_column(spark):
+    # Invented skewed column: one value holds a third of the rows; the other column never repeats.
+    rows = [("hot", f"u{i}") for i in range(15_000)] + [(f"v{i}", f"w{i}") for i in range(30_000)]
+    df = spark.createDataFrame(rows, "c string, different string").repartition(7)
+    got = {r["column_name"]: r for r in A.frequent_values(df, columns_of(df), 1).collect()}
+    assert got["c"]["value"] == "hot" and abs(got["c"]["count_estimate"] - 15_000) <= 0.001 * 45_000
+    assert got["different"]["value"] is not None and got["different"]["count_estimate"] <= 0.001 * 45_000
 
 
 def test_approx_summary_close_to_exact(spark, odd_dir):

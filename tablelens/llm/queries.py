@@ -7,15 +7,18 @@ quality, toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.llm.divergence import source_divergence
 from tablelens.llm.filters import audit_filters, document_failures
 from tablelens.llm.language import fit_language_model, identify_language
-from tablelens.llm.mixing import mixing_rates, word_count
+from tablelens.llm.mixing import mixing_rates
 from tablelens.llm.packing import pack_sequences
 from tablelens.llm.pages import extract_main_text, fit_page_model
 from tablelens.llm.passages import remove_repeated_passages
@@ -25,6 +28,7 @@ from tablelens.llm.shingles import similar_text_groups
 from tablelens.llm.slack_packing import pack_tokens
 from tablelens.llm.suffix_tree import score_texts
 from tablelens.llm.vectors import near_duplicate_vectors, top_products
+from tablelens.llm.words import count_words
 
 #: Share of words that each language is to have in a training mix.
 LANGUAGE_TARGETS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -70,18 +74,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def packing_rows(documents: DataFrame) -> DataFrame:
-    """Columns that packing needs: id, words with one separator each text, source, digest of the folded text."""
-    words = word_count(F.col("text"))
-    tokens = F.when(words > 0, words + 1).otherwise(0)
-    return documents.select("doc_id", tokens.alias("n_tokens"), "source", F.xxhash64(F.lower("text")).alias("duplicate_group"))
+def packing_rows(documents: DataFrame, group: Column) -> DataFrame:
+    """Columns that packing needs: id, words with one separator each text, source and duplicate group."""
+    rows = documents.select("doc_id", "source", group.cast("long").alias("duplicate_group"), "text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = count_words(batch["text"])
+            yield batch.drop_columns("text").append_column("n_tokens", pa.array(np.where(words > 0, words + 1, 0)))
+
+    return rows.mapInArrow(count, rows.drop("text").schema.add("n_tokens", "long"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each document in training sequences of 2048 words, no two of one source or near-duplicate group together."""
     documents = table(spark, data_dir, "documents")
     groups = similar_text_groups(documents, size=5, percent=80).groupBy("doc_id").agg(F.min("component_id").alias("duplicate_group"))
-    rows = packing_rows(documents).drop("duplicate_group").join(groups, "doc_id", "left")
+    rows = packing_rows(documents, F.lit(None)).drop("duplicate_group").join(groups, "doc_id", "left")
     return pack_sequences(rows, capacity=2048)
 
 

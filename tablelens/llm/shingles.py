@@ -1,19 +1,22 @@
 """N-gram Jaccard join: link texts that share most of their word n-grams.
 
-Equal sets are taken together first; one text stands for each. The rest runs in four steps,
+Equal sets are taken together first; one text stands for each. The rest runs in five steps,
 none of which can lose a link:
 
-1. **Repeated n-grams.** An n-gram found in one set only is in no intersection. A set of
+1. **Heads.** Each set gives the first few of its n-grams in hash order. Similar sets share an
+   eighth of their members within these heads, so a set whose head is found hardly anywhere
+   else ends here. Only the texts that are left are read again.
+2. **Repeated n-grams.** An n-gram found in one set only is in no intersection. A set of
    which too few n-grams occur elsewhere links with nothing, and most texts end here.
 2. **Pieces.** A long set is cut by hash into pieces of about a thousand n-grams. If two
    sets are similar, so is at least one pair of their pieces. Cost stays in proportion to
    length. Sizes are banded by powers of two, and a set that can match one of the next band
    is cut for that band too.
-3. **Candidates.** Two similar pieces share an n-gram among the first few of each, in an
+4. **Candidates.** Two similar pieces share an n-gram among the first few of each, in an
    order that starts with the n-grams found nowhere else. Pieces meet at these n-grams, with
    a 512-bit parity signature each. Differing bits bound the overlap from above, and pairs
    that pass connect candidate groups.
-4. **Exact links.** Within a candidate group, sets of one size band meet in tiles of bounded
+5. **Exact links.** Within a candidate group, sets of one size band meet in tiles of bounded
    size, pass the bit count again and are intersected as sorted arrays.
 """
 
@@ -44,7 +47,10 @@ GROUP_BYTES = 4 << 20
 #: Larger groups of pieces at one n-gram are searched item by item.
 SMALL_GROUP = 12
 
-_SETS = "id long, n long, mark_a long, mark_b long"
+#: Ids of texts to read again that are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1 << 20
+
+_SETS = "id long, n long, mark_a long, mark_b long, head binary"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,10 +90,13 @@ def similar_text_groups(
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100")
     plain = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    sets = reuse(plain.mapInArrow(lambda batches: _marks(batches, size), _SETS))
-    alike = sets.where("n > 0 and id is not null").groupBy("mark_a", "mark_b", "n").agg(F.min("id").alias("first"))
+    sets = reuse(plain.mapInArrow(lambda batches: _marks(batches, size, percent), _SETS))
+    grouped = sets.where("n > 0 and id is not null").groupBy("mark_a", "mark_b", "n")
+    alike = grouped.agg(F.min("id").alias("first"))
     total = text_bytes(plain, "text")
-    survivors = reuse(_with_partners(plain, alike, total, size, percent))
+    likely = reuse(_with_shared_heads(grouped.agg(F.min("id").alias("id"), F.first("head").alias("head")), total, percent))
+    again = F.broadcast(likely) if likely.count() <= BROADCAST_IDS else likely
+    survivors = reuse(_with_partners(plain.join(again, "id", "left_semi"), likely, total, size, percent))
     groups = total // GROUP_BYTES + 1
     tokens = survivors.mapInArrow(lambda batches: _first_tokens(batches, percent, groups), _TOKENS)
     rough = connected_components(
@@ -101,31 +110,81 @@ def similar_text_groups(
     return named.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), group)
 
 
-def _marks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Size and 128-bit fingerprint of each text's set."""
+def _least_match(n: np.ndarray, percent: int) -> np.ndarray:
+    """Size of the smallest set that a set of ``n`` can match; also the least overlap with any."""
+    return -(-percent * n // 100)
+
+
+def _marks(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Size, 128-bit fingerprint and head of each text's set.
+
+    Of the o members that two similar sets share, the i-th in hash order has at most n - o others
+    of a set before it. So the first n - least overlap + n // 8 + 1 members of both sets have the
+    first n // 8 + 1 common ones, where n is the smaller of the two sizes.
+    """
     for batch in batches:
-        n, marks = [], ([], [])
+        n, marks, heads = [], ([], []), []
         for hashes, first in shingle_sets(batch["text"], size):
-            n.append(np.diff(first))
+            own = np.diff(first)
+            n.append(own)
+            length = np.minimum(own - _least_match(own, percent) + own // 8 + 1, own)
+            bounds = np.concatenate([[0], np.cumsum(length)])
+            members = hashes[np.repeat(first[:-1] - bounds[:-1], length) + np.arange(bounds[-1])]
+            heads.append(pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer((8 * bounds).astype(np.int32)), pa.py_buffer(members)]))
             for seed, out in enumerate(marks, 1):
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(seed)), dtype=np.uint64)])
                 out.append(np.diff(sums[first]).view(np.int64))
         if n:
-            yield pa.record_batch([batch["id"], *(pa.array(np.concatenate(x), pa.int64()) for x in (n, *marks))], ["id", "n", "mark_a", "mark_b"])
+            numbers = [pa.array(np.concatenate(x), pa.int64()) for x in (n, *marks)]
+            yield pa.record_batch([batch["id"], *numbers, pa.concat_arrays(heads)], ["id", "n", "mark_a", "mark_b", "head"])
+
+
+def _place(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket of each n-gram, and the key that it has there."""
+    return (mix(hashes) % np.uint64(buckets)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
+
+
+def _placed(bucket: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """One number for a bucket and key."""
+    return mix((bucket.astype(np.uint64) << np.uint64(32)) | key)
+
 
+def _key_set(marks: pa.Table) -> KeySet:
+    """The keys that packed rows list."""
+    known = [_placed(np.full(len(keys), bucket), keys) for bucket, keys in zip(marks["bucket"].to_numpy(), unpack(marks["keys"], np.uint32))]
+    return KeySet(np.concatenate([np.zeros(0, np.uint64), *known]))
 
-def _with_partners(plain: DataFrame, alike: DataFrame, total: int, size: int, percent: int) -> DataFrame:
-    """One text of each group of equal sets, if enough of its n-grams occur in other groups.
+
+def _with_shared_heads(sets: DataFrame, total: int, percent: int) -> DataFrame:
+    """Ids of the sets of which enough head members are in the heads of others."""
+    buckets = total // BYTES_PER_WORD // BUCKET_KEYS + 1
+    dealt = deal(sets.select("id", "n", "head"), "id", total).groupBy("part")
+
+    def keys(table: pa.Table) -> pa.Table:
+        heads = np.concatenate([np.zeros(0, np.uint64), *unpack(table["head"], np.uint64)])
+        return packed_rows(table["part"][0].as_py(), *_place(heads, buckets))
+
+    def keep(table: pa.Table, marks: pa.Table) -> pa.Table:
+        again, heads = _key_set(marks), list(unpack(table["head"], np.uint64))
+        bounds = np.cumsum([0, *map(len, heads)])
+        hits = again.holds(_placed(*_place(np.concatenate([np.zeros(0, np.uint64), *heads]), buckets)))
+        count = np.diff(np.concatenate([[0], np.cumsum(hits)])[bounds])
+        likely = count > _least_match(table["n"].to_numpy(), percent) // 8
+        return table.select(["id"]).filter(pa.array(likely))
+
+    counted = repeated_keys(dealt.applyInArrow(keys, KEYS_SCHEMA), np.uint32)
+    return dealt.cogroup(counted.groupBy("part")).applyInArrow(keep, "id long").distinct()
+
+
+def _with_partners(plain: DataFrame, likely: DataFrame, total: int, size: int, percent: int) -> DataFrame:
+    """Those texts of the ``likely`` ids of which enough n-grams occur in others of them.
 
     Returns id, n, the sorted set and a flag for each member that tells whether it repeats.
     """
     buckets = total // BYTES_PER_WORD // BUCKET_KEYS + 1
-    chosen = deal(alike.select(F.col("first").alias("id")), "id", total).distinct()
+    chosen = deal(likely, "id", total)
     dealt = deal(plain, "id", total).where("id is not null").groupBy("part")
 
-    def place(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (mix(hashes) % np.uint64(buckets)).astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
-
     def sets_of(table: pa.Table, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The chosen texts' sets; of rows that share an id each distinct one."""
         table = table.filter(pa.array(np.isin(table["id"].to_numpy(), ids)))
@@ -140,17 +199,14 @@ def _with_partners(plain: DataFrame, alike: DataFrame, total: int, size: int, pe
     def keys(table: pa.Table, ids: pa.Table) -> pa.Table:
         found = [hashes for _, hashes in sets_of(table, ids["id"].to_numpy())]
         part = table["part"][0].as_py() if len(table) else 0
-        return packed_rows(part, *place(np.concatenate([np.zeros(0, np.uint64), *found])))
+        return packed_rows(part, *_place(np.concatenate([np.zeros(0, np.uint64), *found]), buckets))
 
     def keep(table: pa.Table, marks: pa.Table) -> pa.Table:
         chosen_ids = np.concatenate([np.zeros(0, np.int64), *unpack(marks["keys"].filter(pc.equal(marks["bucket"], -1)), np.int64)])
-        marks = marks.filter(pc.not_equal(marks["bucket"], -1))
-        known = [(np.uint64(b) << np.uint64(32)) | k for b, k in zip(marks["bucket"].to_numpy(), unpack(marks["keys"], np.uint32))]
-        again = KeySet(mix(np.concatenate([np.zeros(0, np.uint64), *known])))
+        again = _key_set(marks.filter(pc.not_equal(marks["bucket"], -1)))
         out: dict[str, list] = {"id": [], "n": [], "hashes": [], "repeats": []}
         for name, hashes in sets_of(table, chosen_ids):
-            bucket, key = place(hashes)
-            repeats = again.holds(mix((bucket.astype(np.uint64) << np.uint64(32)) | key))
+            repeats = again.holds(_placed(*_place(hashes, buckets)))
             if 100 * repeats.sum() >= percent * len(hashes):
                 for column, value in zip(out.values(), (name, len(hashes), hashes.tobytes(), np.packbits(repeats).tobytes())):
                     column.append(value)

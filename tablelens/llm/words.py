@@ -83,6 +83,19 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(np.searchsorted(begin, bounds), begin, end, _hash_spans(data, begin, end), data)
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """Number of words of every text; null counts as empty."""
+    out = []
+    for piece in text_slices(texts):
+        # A blank before each text keeps its first word apart from the text before.
+        piece = pc.binary_join_element_wise("", pc.fill_null(piece, ""), " ").cast(pa.large_string())
+        bounds = np.frombuffer(piece.buffers()[1], np.int64)[piece.offset : piece.offset + len(piece) + 1]
+        inside = ~_IS_BLANK[np.frombuffer(piece.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]]
+        begins = np.concatenate([[False], inside[1:] & ~inside[:-1]])
+        out.append(np.add.reduceat(begins, bounds[:-1] - bounds[0], dtype=np.int64))
+    return np.concatenate([np.zeros(0, np.int64), *out])
+
+
 def _hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte span; ``data`` has eight spare bytes at its end."""
     length = end - begin

@@ -87,7 +87,7 @@ def language_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place each document in a training sequence of 2048 words."""
-    return pack_sequences(packing_rows(docs), capacity=2048)
+    return pack_sequences(packing_rows(docs, F.xxhash64(F.lower("text"))), capacity=2048)
 
 
 STAGES = [

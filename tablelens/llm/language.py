@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tablelens.llm.sampling import bounded_sample
 from tablelens.llm.words import text_slices
 
+#: Language of a text that has none.
+UNKNOWN = "und"
 RUN_BYTES = (2, 3, 4)
 TABLE_BITS = 14
 WIDTH = 16
@@ -90,13 +92,14 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_model(labelled: DataFrame, sample_rows: int = 3000, text: str = "text", label: str = "lang", id_column: str = "doc_id") -> LanguageModel:
     """Learn the languages named in ``label`` from about ``sample_rows`` whole texts.
 
-    Rows with a null text or label are left out. Raises ValueError if none remain.
+    Rows with a null text or label are left out. If none remain, the model names no language:
+    every text gets ``und`` and score 0.
     """
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.col(label).cast("string").alias("label"))
     rows = bounded_sample(rows.where("text is not null and label is not null"), F.col("id"), sample_rows)
     found = rows.select("label", "text").mapInArrow(_features, "label string, rows binary, shares binary").collect()
     if not found:
-        raise ValueError("no labelled text to learn from")
+        return LanguageModel([UNKNOWN], np.zeros(((1 << TABLE_BITS) + 1, 1), np.float32), np.zeros(1, np.float32), 1.0, 1.0)
     found.sort(key=lambda row: (row["label"], bytes(row["rows"]), bytes(row["shares"])))
     names = sorted({row["label"] for row in found})
     y = np.array([names.index(row["label"]) for row in found])
@@ -205,6 +208,6 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
 
     schema = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     scored = plain.mapInArrow(score, schema)
-    known = F.coalesce(F.col(column).rlike(r"\p{L}"), F.lit(False))
-    scored = scored.withColumns({"lang_pred": F.when(known, F.col("lang_pred")).otherwise("und"), "score": F.when(known, F.col("score")).otherwise(0.0)})
+    known = F.coalesce(F.col(column).rlike(r"\p{L}"), F.lit(False)) & F.lit(model.names != [UNKNOWN])
+    scored = scored.withColumns({"lang_pred": F.when(known, F.col("lang_pred")).otherwise(UNKNOWN), "score": F.when(known, F.col("score")).otherwise(0.0)})
     return scored.withColumn("accepted", known & (F.col("score") >= model.least_score)).toDF(*names, "lang_pred", "score", "accepted")

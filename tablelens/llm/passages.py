@@ -78,7 +78,7 @@ def remove_repeated_passages(
     plain = plain.withColumn(text_at, F.col(text_at).cast("string"))
     total = text_bytes(plain, text_at)
     sketch, buckets = _Sketch(total), total // BYTES_PER_WORD // BUCKET_WINDOWS + 1
-    dealt = deal(plain, id_name, total)
+    dealt = deal(plain, [id_name, text_at], total)
     span = window - ANCHOR_WORDS + 1
 
     def anchors(table: pa.Table) -> pa.Table:

@@ -26,10 +26,13 @@ def text_bytes(documents: DataFrame, text: str) -> int:
     return documents.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
 
 
-def deal(documents: DataFrame, id_column: str, total_bytes: int) -> DataFrame:
-    """Add ``part``: a number fixed by the row's id, each with about PART_BYTES of text."""
+def deal(documents: DataFrame, by: str | list[str], total_bytes: int) -> DataFrame:
+    """Add ``part``: a number fixed by the row's values in ``by``, each with about PART_BYTES of text.
+
+    With the text in ``by``, rows that share an id, or have none, are spread as well.
+    """
     parts = total_bytes // PART_BYTES + 1
-    return documents.withColumn("part", F.pmod(F.xxhash64(F.col(id_column)), F.lit(parts)))
+    return documents.withColumn("part", F.pmod(F.xxhash64(*([by] if isinstance(by, str) else by)), F.lit(parts)))
 
 
 def packed_rows(part: int, buckets: np.ndarray, keys: np.ndarray) -> pa.Table:

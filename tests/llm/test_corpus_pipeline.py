@@ -44,3 +44,32 @@ def test_repeated_rows_and_rows_without_id_stay_once(spark):
     left = corpus_pipeline.fresh_passages(spark, single, "").collect()
     found = sorted((row["doc_id"] or 0, texts.index(row["text"])) for row in left)
     assert found == [(0, 3), (0, 4), (1, 0), (2, 1), (4, 2), (5, 5)]
+
+
+def test_run_packs_every_kept_document(spark, scratch_dir):
+    """All stages on a table whose own columns have names that the stages use inside."""
+    given = [(*row, 0.5, 7, row[0], True) for row in rows(("en", 30), ("de", 30), ("fr", 30), ("es", 30))]
+    given += [(900, given[0][1], *given[0][2:]), (901, "12 34", *given[0][2:]), (902, None, *given[0][2:])]
+    own = ", score double, n_words int, node long, accepted boolean"
+    docs = spark.createDataFrame(given, SCHEMA + own)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.schema.names == docs.schema.names, name
+        assert {(r["score"], r["n_words"], r["accepted"]) for r in kept.collect()} == {(0.5, 7, True)}, name
+    language = dict(corpus_pipeline.STAGES)["language"]
+    found = {row["doc_id"] for row in language(spark, docs, "").collect()}
+    assert not found & {901, 902} and len(found) > 100
+
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir).collect()
+    ids = {row["doc_id"] for row in packed}
+    assert 900 not in ids and len(ids) > 100
+    filled = Counter()
+    for row in packed:
+        filled[row["sequence_id"]] += row["n_tokens"]
+    assert max(filled.values()) <= 2048
+
+
+def test_run_on_an_empty_table(spark, scratch_dir):
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0

@@ -8,6 +8,8 @@ returns a DataFrame; each result is written as Parquet and read again as the nex
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +22,27 @@ from tablelens.llm.queries import LANGUAGE_TARGETS, packing_rows
 from tablelens.llm.shingles import similar_text_groups
 from tablelens.sources.checkpoint import require_checkpoint_dir, reuse
 
+#: Columns of ``documents`` that the stages read.
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
 #: Times that mixing may grow the corpus, in words.
 MOST_GROWTH = 2.0
 
 
+def own_columns_aside(stage: Callable) -> Callable:
+    """Keep a stage from touching columns of ``docs`` beyond COLUMNS, whatever their names."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = [name if name in COLUMNS else f"own_column_{i}" for i, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), sf_dir).toDF(*docs.columns)
+
+    return run_stage
+
+
+@own_columns_aside
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language the model rejects."""
+    """Drop documents whose language the model rejects, and those without any letter."""
     named = identify_language(docs, fit_language_model(docs))
     return named.where("accepted").select(*docs.columns)
 
@@ -47,6 +64,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return reuse(docs.join(again, "node", "left_anti").select(*names, "node").unionAll(first.select("best.row.*", "node")))
 
 
+@own_columns_aside
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates: that of smallest id, in a single row.
 
@@ -58,6 +76,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return single.join(kept, "node", "left_semi").select(*docs.columns)
 
 
+@own_columns_aside
 def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere; documents left empty go."""
     cut = remove_repeated_passages(docs, window=35)
@@ -65,6 +84,7 @@ def fresh_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return cut.where("n_removed < n_words or n_words = 0").select(*docs.columns)
 
 
+@own_columns_aside
 def language_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents at rates that bring languages to their target shares of words.
 

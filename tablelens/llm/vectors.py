@@ -15,8 +15,9 @@ from tablelens.llm.components import connected_components, spanning_links
 from tablelens.llm.sampling import bounded_sample
 from tablelens.sources.checkpoint import reuse
 
-#: Rows of a block that is scored or skipped as a whole, of a shard of blocks, and queries at once.
-BLOCK_ROWS, SHARD_ROWS, QUERY_ROWS = 64, 16_384, 4096
+#: Rows of a block that is scored or skipped as a whole, of a shard of blocks, queries that meet a
+#: shard in one task, and those whose bounds it holds at once.
+BLOCK_ROWS, SHARD_ROWS, QUERY_ROWS, BOUND_ROWS = 64, 16_384, 65_536, 4096
 SCALE = 1024
 #: Vectors for fitting codebooks, least and most codewords of each half, and the share of near pairs to find.
 SAMPLE_ROWS, CODEWORDS, MOST_CODEWORDS, RECALL = 4000, 16, 400, 0.98
@@ -45,8 +46,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, vector: str
 
     Components become floor(1024 * x). Ties go to the smaller id. Returns ``query_id``, ``rank``
     (from 1), the id and ``score``. Vectors that are null, empty or hold a null or non-finite
-    component take no part, nor do rows with a null id. Rows that share the query's id are
-    not candidates; if other rows share an id, each counts. Shorter vectors are padded with 0.
+    component take no part, nor do rows with a null id. Repeated rows count once. Rows that share
+    the query's id are not candidates; other vectors of one id each count. If several vectors have
+    a query's id, the least of them asks. Shorter vectors are padded with 0.
 
     Rows are dealt into shards; in each, similar rows stand together in blocks. A block's
     bound for a query adds up the most that each component can contribute. Blocks are scored
@@ -60,7 +62,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, vector: str
     number = lambda many: F.sequence(F.lit(0), F.lit(many - 1))
     home = lambda many: F.pmod(F.xxhash64("id"), F.lit(many)).cast("int")
     stored = rows.select("id", "v", home(shards).alias("shard"), F.explode(number(groups)).alias("group"))
-    asking = rows.where("asks").select("id", "v", F.explode(number(shards)).alias("shard"), home(groups).alias("group"))
+    asking = rows.where("asks").groupBy("id").agg(F.min("v").alias("v")).select("id", "v", F.explode(number(shards)).alias("shard"), home(groups).alias("group"))
     found = stored.groupBy("shard", "group").cogroup(asking.groupBy("shard", "group")).applyInArrow(
         lambda table, queries: _best_of_shard(table, queries, k), "query_id long, id long, score long"
     )
@@ -69,11 +71,22 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10, vector: str
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+def _without_repeats(ids: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id's different vectors; ``ids`` are sorted."""
+    same = np.append(False, ids[1:] == ids[:-1])
+    if same.any():
+        shared = same | np.append(same[1:], False)
+        _, first = np.unique(np.column_stack([np.cumsum(~same)[shared], x[shared]]), axis=0, return_index=True)
+        kept = np.sort(np.append(np.flatnonzero(~shared), np.flatnonzero(shared)[first]))
+        return ids[kept], x[kept]
+    return ids, x
+
+
 def _best_of_shard(table: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     out: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64),) * 3]
     if len(table) and len(queries):
         table = table.sort_by("id")
-        ids, x = table["id"].to_numpy(), np.floor(_matrix(table["v"]) * SCALE)
+        ids, x = _without_repeats(table["id"].to_numpy(), np.floor(_matrix(table["v"]) * SCALE))
         asks = np.floor(_matrix(queries["v"]) * SCALE)
         width = max(x.shape[1], asks.shape[1])
         x, asks = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (x, asks))
@@ -83,7 +96,11 @@ def _best_of_shard(table: pa.Table, queries: pa.Table, k: int) -> pa.Table:
         ids, x = ids[order], x[order]
         cuts = np.arange(0, len(x), BLOCK_ROWS)
         high, low = np.maximum.reduceat(x, cuts), np.minimum.reduceat(x, cuts)
-        bounds = np.maximum(asks, 0) @ high.T + np.minimum(asks, 0) @ low.T
+        bounds = (
+            bound
+            for some in np.split(asks, range(BOUND_ROWS, len(asks), BOUND_ROWS))
+            for bound in np.maximum(some, 0) @ high.T + np.minimum(some, 0) @ low.T
+        )
         for name, ask, bound in zip(queries["id"].to_pylist(), asks, bounds):
             scores, names, least = np.zeros(0), np.zeros(0, np.int64), -np.inf
             ranked, step = np.argsort(-bound), 4

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -39,12 +40,51 @@ SIDE_NAMES = frozenset(
 )
 PRIOR = {"bias": 0.0, "names:main": 3.0, "names:side": -6.0, "pair:same": 2.0}
 
-_TAGS = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>", re.S)
+_MARKUP = re.compile(r"<(?:(!--)|[!?]|(/?)([a-zA-Z][^\s/>]*+)|/)")
+#: What follows a tag's name, one attribute at a time. A quote only opens a value after an equals
+#: sign; one that is never closed is a plain character.
+_ATTRIBUTE = re.compile(r"[\s/]*+(?:(>)|([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?+)")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "noscript", "iframe")}
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED_BY = frozenset(("class", "id", "role"))
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class Markup(NamedTuple):
+    """A piece of markup: its place, the tag's name (empty for comments and the like), and what it says."""
+
+    begin: int
+    end: int
+    tag: str
+    closing: bool
+    names: list[str]
+    empty: bool
+
+
+def next_markup(html: str, at: int) -> Markup | None:
+    """The first comment, declaration or tag from ``at`` on; each character is read about once.
+
+    One that never ends reaches to the end of the page.
+    """
+    found = _MARKUP.search(html, at)
+    if not found:
+        return None
+    at = found.end()
+    if not found[3]:
+        mark = "-->" if found[1] else ">"
+        end = html.find(mark, at)
+        return Markup(found.start(), end + len(mark) if end >= 0 else len(html), "", False, [], False)
+    names: list[str] = []
+    if html.startswith(">", at):
+        return Markup(found.start(), at + 1, found[3].lower(), bool(found[2]), names, False)
+    while part := _ATTRIBUTE.match(html, at):
+        if part[1]:
+            return Markup(found.start(), part.end(), found[3].lower(), bool(found[2]), names, html[part.end() - 2] == "/")
+        at = part.end()
+        if part[2].lower() in _NAMED_BY:
+            names += (name.lower() for name in _PARTS.findall(part[3] or part[4] or part[5] or ""))
+    return Markup(found.start(), len(html), "", False, [], False)
+
+
 class Node:
     """A block element: tag, parent's index, names, direct text pieces by place, text in links."""
 
@@ -62,6 +102,7 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     passed over. A line break counts as a blank.
     """
     nodes, texts, stack, links, at = [Node("page", -1, [], False)], [], [0], 0, 0
+    opened: Counter[str] = Counter()
 
     def add(text: str) -> None:
         node = nodes[stack[-1]]
@@ -72,10 +113,9 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             node.size += size
             node.linked += size if links > 0 else 0
 
-    while found := _TAGS.search(html, at):
-        add(html[at : found.start()])
-        at = found.end()
-        closing, tag = found[1], (found[2] or "").lower()
+    while found := next_markup(html, at):
+        add(html[at : found.begin])
+        at, tag, closing = found.end, found.tag, found.closing
         if tag == "a":
             links = max(links - 1, 0) if closing else 1
         if tag == "br":
@@ -83,23 +123,23 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if not tag or tag in INLINE or tag == "br":
             continue
         if closing:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag), 0)
-            if depth:
+            if opened[tag]:
+                depth = next(k for k in range(len(stack) - 1, 0, -1) if nodes[stack[k]].tag == tag)
+                opened.subtract(nodes[k].tag for k in stack[depth:])
                 del stack[depth:]
                 links = 0
             continue
         ends = ENDS.get(tag, "p" if tag in CLOSES_P else "").split()
         if nodes[stack[-1]].tag in ends:
-            stack.pop()
-        names = [part.lower() for x in _NAMES.findall(found[3]) for part in _PARTS.findall("".join(x))]
-        nodes.append(Node(tag, stack[-1], names, nodes[stack[-1]].hidden or tag in HIDDEN))
+            opened[nodes[stack.pop()].tag] -= 1
+        nodes.append(Node(tag, stack[-1], found.names, nodes[stack[-1]].hidden or tag in HIDDEN))
         if tag in _RAW_END:
             end = _RAW_END[tag].search(html, at)
             at = end.end() if end else len(html)
-        elif tag not in VOID and not found[3].endswith("/"):
+        elif tag not in VOID and not found.empty:
             stack.append(len(nodes) - 1)
-    rest = html[at:]
-    add(rest if "<" not in rest else rest[: rest.rindex("<")] if re.search(r"<[/!a-zA-Z][^>]*$", rest) else rest)
+            opened[tag] += 1
+    add(html[at:])
     return nodes, texts
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -17,10 +18,11 @@ from tablelens.llm import vectors
 from tablelens.llm.language import fit_language_model, identify_language
 from tablelens.llm.mixing import mixing_rates, take_at_rates
 from tablelens.llm.packing import pack_sequences
-from tablelens.llm.pages import extract_main_text, fit_page_model
+from tablelens.llm.pages import PRIOR, extract_main_text, fit_page_model, main_text, read_page
 from tablelens.llm.passages import remove_repeated_passages
 from tablelens.llm.quality import fit_quality_model, score_quality
 from tablelens.llm.queries import packed_documents
+from tablelens.llm.sampling import bounded_sample
 from tablelens.llm.shingles import similar_text_groups
 from tablelens.llm.suffix_tree import score_texts
 from tablelens.llm.vectors import top_products
@@ -95,6 +97,26 @@ def test_top_products_match_brute_force(spark):
     assert {tuple(row) for row in got} == expected
 
 
+def test_repeated_vectors_change_no_neighbour(spark, monkeypatch):
+    """Rows that repeat, queries among them, and queries that are compared a few at a time."""
+    rng = np.random.default_rng(9)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(120, 5)))]
+    best = lambda rows: {tuple(r) for r in top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=10).collect()}
+    once = best(rows)
+    assert len(once) == 120 and best(rows + rows[:40] + rows[:5]) == once
+    monkeypatch.setattr(vectors, "BOUND_ROWS", 5)
+    assert best(rows) == once
+
+
+def test_samples_are_bounded_and_stable(spark):
+    rows = spark.range(20_000)
+    drawn = sorted(row["id"] for row in bounded_sample(rows, F.col("id"), 300).collect())
+    assert len(drawn) == 300
+    assert drawn == sorted(row["id"] for row in bounded_sample(rows.repartition(7), F.col("id"), 300).collect())
+    assert bounded_sample(rows.limit(50), F.col("id"), 300).count() == 50
+    assert bounded_sample(rows.limit(0), F.col("id"), 300).count() == 0
+
+
 @pytest.mark.parametrize("tile_rows", [8000, 7])
 def test_near_vectors_are_found(spark, monkeypatch, tile_rows):
     """Also with small tiles, which split every cell, and with equal vectors."""
@@ -168,6 +190,31 @@ def test_main_text_leaves_page_furniture(spark):
     assert texts[21] == texts[22] == ""
 
 
+@pytest.mark.parametrize(
+    "inside, text",
+    [
+        ("<p title=don't>One</p><p>Two isn't</p>", "One Two isn't"),
+        ("<p title=don't>One</p><p>Two</p>", "One Two"),
+        ('<p title="a > b" data-x=\'<p>\'>One</p>3 < 4', "One 3 < 4"),
+        ('<p>One <b title="open>two</b> three', "One two three"),
+        ("<p>One<!-- <p>no</p> --><br/>two</p></div></p>", "One two"),
+    ],
+)
+def test_quotes_and_signs_in_markup(inside, text):
+    assert main_text(f"<body><article>{inside}</article>", PRIOR) == text
+
+
+def test_page_reading_takes_time_in_proportion():
+    """Unclosed quotes, made up for this test; a page four times as long may take ten times as long."""
+    def seconds(count: int) -> float:
+        page = "<article>" + "<p a=\"b 'c " * count
+        began = time.process_time()
+        read_page(page)
+        return time.process_time() - began
+
+    assert seconds(80_000) < 10 * seconds(20_000) + 0.5
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, " ".join(words(30, "de" if i % 4 == 0 else "en")), "de" if i % 4 == 0 else "en") for i in range(200)] + [(900, None, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")

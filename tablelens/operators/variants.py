@@ -26,8 +26,9 @@ def plain_form(text: str) -> str:
 
 
 @F.pandas_udf(T.StringType())
-def _plain_forms(texts: pd.Series) -> pd.Series:
-    return texts.map(plain_form)
+def plain_forms(texts: pd.Series) -> pd.Series:
+    """:func:`plain_form` of each text; NULL for NULL."""
+    return texts.map(plain_form, na_action="ignore")
 
 
 def label_variants(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def label_variants(df: DataFrame, columns: list[str] | None = None) -> DataFrame
     cols = [c for c in ty.columns_of(df, columns) if ty.is_string(c.dtype)]
     values = LF.categorical_freq(df, cols)
     # Forms of long texts are compared by digest.
-    values = values.withColumn("form", _plain_forms("value")).select("column_name", "value", "cnt", *LF.text_key(F.col("form")))
+    values = values.withColumn("form", plain_forms("value")).select("column_name", "value", "cnt", *LF.text_key(F.col("form")))
     alike = Window.partitionBy("column_name", "head", "digest")
     found = values.select(
         "column_name", "value", F.col("cnt").alias("row_count"),

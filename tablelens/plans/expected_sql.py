@@ -730,3 +730,33 @@ STREAM_OUTLIER_SHARE_SQL = (
     + ") o"
 )
 STREAM_DAILY_NULL_COUNTS_SQL = stream_daily_sql()
+
+MISSING_STORE_DAYS_SQL = """
+WITH expected AS (
+    SELECT store_id, unnest(generate_series(greatest(coalesce(opened_on, DATE '2024-01-01'), DATE '2024-01-01')::TIMESTAMP, TIMESTAMP '2025-12-31', INTERVAL 1 DAY))::DATE AS day
+    FROM stores
+), unsold AS (
+    SELECT * FROM expected ANTI JOIN (SELECT DISTINCT store_id, purchased_at::DATE AS day FROM purchases) USING (store_id, day)
+), runs AS (
+    SELECT store_id, day, day - row_number() OVER (PARTITION BY store_id ORDER BY day)::INT AS run FROM unsold
+)
+SELECT store_id, min(day) AS first_day, max(day) AS last_day, count(*)::INT AS day_count FROM runs GROUP BY store_id, run
+"""
+
+CLEAN_PURCHASES_SQL = r"""
+WITH newest AS (
+    SELECT DISTINCT ON (purchase_id) * FROM purchases ORDER BY purchase_id, recorded_at DESC
+), timed AS (
+    SELECT * REPLACE (CASE WHEN purchased_at NOT IN (TIMESTAMP '1970-01-01', TIMESTAMP '2099-12-31') THEN purchased_at END AS purchased_at),
+        trim(regexp_replace(strip_accents(lower(satisfaction)), '[\s\x{a0}\x{3000}]+', ' ', 'g')) AS label
+    FROM newest
+)
+SELECT t.* EXCLUDE (label) REPLACE (
+    nullif(store_id, 0) AS store_id,
+    CASE WHEN NOT isnan(price) THEN price END AS price,
+    purchased_at::DATE AS purchase_date,
+    coalesce(p.category, nullif(regexp_replace(lower(t.category), '^[\s\x{a0}\x{3000}]+|[\s\x{a0}\x{3000}]+$', '', 'g'), '')) AS category,
+    lower(payment) AS payment,
+    CASE WHEN label IN ('very poor', 'poor', 'fair', 'good', 'excellent') THEN label END AS satisfaction)
+FROM timed t LEFT JOIN (SELECT product_id, category FROM products) p USING (product_id)
+"""

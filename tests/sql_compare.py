@@ -42,6 +42,5 @@ def assert_same(spark_df, con, sql: str) -> None:
     assert spark_df.columns == rel.columns
     got = rows_of(spark_df.collect())
     want = rows_of(rel.fetchall())
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
+    missing, extra = list(set(want) - set(got))[:5], list(set(got) - set(want))[:5]
     assert got == want, f"missing {missing} extra {extra}"

@@ -1,7 +1,7 @@
 """Quality classifier: linear support vectors over Naive Bayes features.
 
 A text is the set of its n-grams: three-byte runs as written, and one to three words by
-shape (letter case, digits, signs, and whether a word repeats the one before). Each
+shape (letter case, digits, the sign at its end, and whether it repeats the one before). Each
 indicator is scaled by the log-ratio of its smoothed counts in the two classes, and a linear
 hinge-loss model is fitted to them by dual coordinate descent. A logistic curve through the
 margins turns them into probabilities.
@@ -25,7 +25,10 @@ SLICE_BYTES = 1 << 20
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[97:123], _KINDS[65:91], _KINDS[48:58], _KINDS[128:] = 1, 2, 4, 8
 _KINDS[[c for c in range(33, 127) if not chr(c).isalnum()]] = 16
-_KINDS[[33, 35, 36, 37, 38, 42, 124]] = 32
+#: The byte itself if it is an ASCII sign, else 0.
+_SIGNS = np.where(_KINDS == 16, np.arange(256), 0).astype(np.uint64)
+#: Bits of a word's shape: its kinds of characters, whether it repeats the word before, its last sign.
+SHAPE_BITS = 13
 
 
 class QualityModel(NamedTuple):
@@ -47,10 +50,11 @@ def ngram_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             owner = np.repeat(np.arange(len(piece)), np.diff(words.first))
             spans = np.stack([words.begin, words.end], 1).ravel()
             shape = np.bitwise_or.reduceat(_KINDS[words.data], spans)[::2].astype(np.uint64)
-            shape[1:] |= ((words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])).astype(np.uint64) << np.uint64(6)
+            shape[1:] |= ((words.hashes[1:] == words.hashes[:-1]) & (owner[1:] == owner[:-1])).astype(np.uint64) << np.uint64(5)
+            shape |= _SIGNS[words.data[words.end - 1]] << np.uint64(6)
             run = np.zeros(len(shape), np.uint64)
             for length in range(1, 4):
-                run = run[: len(shape) - length + 1] * np.uint64(128) + shape[length - 1 :] + np.uint64(1)
+                run = run[: len(shape) - length + 1] * np.uint64(1 << SHAPE_BITS) + shape[length - 1 :] + np.uint64(1)
                 inside = owner[: len(run)] == owner[length - 1 :]
                 out[owner[: len(run)][inside], (mix(run[inside]) >> size).astype(np.int64)] = True
                 run = run[:-1] if len(run) else run

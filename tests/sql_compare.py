@@ -28,7 +28,9 @@ def _norm(v):
         return float(f"{v:.9g}") if abs(v) >= 1e6 else round(v, 6)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        v = list(v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 

@@ -72,7 +72,7 @@ def test_store_days_and_clean_purchases_match_sql(spark, test_data_dir, folder):
     assert_same(deliveries.missing_store_days(spark, data_dir), duck(data_dir), Q.MISSING_STORE_DAYS_SQL)
     cleaned = deliveries.clean_purchases(spark, data_dir)
     assert cleaned.columns == read_table(spark, data_dir, "purchases").columns
-    assert_same(cleaned.drop("shipping"), duck(data_dir), f"SELECT * EXCLUDE (shipping) FROM ({Q.CLEAN_PURCHASES_SQL})")
+    assert_same(cleaned, duck(data_dir), Q.CLEAN_PURCHASES_SQL)
     replaced = spark.read.parquet(f"{job_folder(spark, 'clean_purchases', data_dir)}/state=replaced")
     versions = read_table(spark, data_dir, "purchases").select("purchase_id", "recorded_at").distinct().count()
     assert replaced.count() == versions - cleaned.count()

@@ -177,6 +177,38 @@ def test_word_counts_and_model_scores(spark):
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9) and -1e6 < got[i]["score"] < 0
 
 
+def test_tree_scores_equal_a_tree_built_by_hand(spark):
+    # After "a b c d e" the fifth word before tells what follows, and no shorter context does.
+    texts = [f"{first} a b c d {last}" for first, last in (("x", "one"), ("y", "two")) for _ in range(40)]
+    rows = [(i, text, True) for i, text in enumerate(texts)] + [(100, "x a b c d one", False), (101, "x a b c d two", False), (102, None, False)]
+    got = {row["doc_id"]: row["score"] for row in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()}
+
+    learnt = [("^", *text.split(), "$") for text in texts]
+    root = Counter(word for text in learnt for word in text[1:])
+    total = sum(root.values())
+
+    def chance(before, word):
+        p = (root[word] + 0.1) / (total + 0.1 * (len(root) + 1))
+        state = {w: (root[w] + 0.1) / (total + 0.1 * (len(root) + 1)) for w in root}
+        for length in (1, 2, 3, 4, 5, 7):
+            if length > len(before):
+                break
+            after = Counter(t[i] for t in learnt for i in range(length, len(t)) if t[i - length : i] == before[-length:])
+            n, kinds = sum(after.values()), len(after)
+            smooth = {w: (after[w] + kinds * state[w]) / (n + kinds) for w in state} if n else state
+            if n > 1 and sum(c * math.log(smooth[w] / state[w]) for w, c in after.items()) > 2 * kinds:
+                state = smooth
+            if kinds < 2:
+                break
+        return state.get(word, p)
+
+    for i, text in ((100, "x a b c d one"), (101, "x a b c d two"), (102, "")):
+        words = ("^", *text.split(), "$")
+        want = sum(math.log10(chance(words[:k], words[k])) for k in range(1, len(words)))
+        assert math.isclose(got[i], want, rel_tol=1e-5)
+    assert got[100] > got[101] + 1
+
+
 def test_main_text_leaves_page_furniture(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav>{open}<h1>Fish &amp; chips</h1><p>A <b>long</b>er story\n with words."

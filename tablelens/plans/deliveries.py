@@ -82,7 +82,8 @@ def clean_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     # Spellings are few; their forms are computed once each.
     spellings = purchases.select("satisfaction").distinct().select("satisfaction", plain_forms("satisfaction").alias("label"))
     spellings = spellings.where(F.col("label").isin(SATISFACTION))
-    joined = versions.join(products, "product_id", "left").join(spellings, "satisfaction", "left")
+    # Dealt by satisfaction, all purchases without an answer would meet in one task.
+    joined = versions.join(products, "product_id", "left").join(F.broadcast(spellings), "satisfaction", "left")
 
     blanks = WHITE_SPACE.pattern
     recorded = F.regexp_replace(F.lower("category"), f"^{blanks}|{blanks}$", "")

@@ -78,6 +78,22 @@ def test_store_days_and_clean_purchases_match_sql(spark, test_data_dir, folder):
     assert replaced.count() == versions - cleaned.count()
 
 
+def test_purchases_without_an_answer_are_cleaned_in_many_tasks(spark, test_data_dir, tmp_path):
+    data_dir = f"{test_data_dir}/sf0.001"
+    unanswered = read_table(spark, data_dir, "purchases").withColumn("satisfaction", F.lit(None).cast("string"))
+    unanswered.write.parquet(f"{tmp_path}/purchases.parquet")
+    read_table(spark, data_dir, "products").write.parquet(f"{tmp_path}/products.parquet")
+    sizes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}  # As for large tables.
+    before = {name: spark.conf.get(name) for name in sizes}
+    try:
+        for name, value in sizes.items():
+            spark.conf.set(name, value)
+        assert len(deliveries.clean_purchases(spark, str(tmp_path)).inputFiles()) > 1
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_runs_of_missing_days(spark):
     day = lambda n: datetime.date(2024, 1, n)
     seen = spark.createDataFrame([(1, day(3)), (1, day(3)), (1, day(10)), (2, day(1)), (9, day(5)), (None, day(5)), (1, None), (4, day(2))], "k int, day date")

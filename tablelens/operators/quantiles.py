@@ -118,9 +118,9 @@ def exact_quantiles(
         (F.sum("_c").over(up_to_here(keys, "_least")) - F.col("_c")).alias("_before"),
         F.sum("_c").over(Window.partitionBy(*keys)).alias("n"),
     ).withColumns(rank_columns(F.col("n"), probs, interpolate))
-    placed = join_on(base, ranges, spread).withColumn(
-        "_end", F.col("_before") + F.sum("_w").over(up_to_here(spread, "_x"))
-    )
+    # Rows are put in order before the ranks, several columns for each quantile, are joined to them.
+    ordered = base.withColumn("_end", F.sum("_w").over(up_to_here(spread, "_x")))
+    placed = join_on(ordered, ranges, spread).withColumn("_end", F.col("_before") + F.col("_end"))
     found = placed.groupBy(*keys).agg(F.max("n").alias("n"), *values_at_ranks("_x", "_w", probs))
     return found.select(*keys, "n", *[interpolated(name).alias(name) for name in probs])
 

@@ -7,6 +7,7 @@ from tablelens.operators import longform as LF
 from tablelens.operators import missing as M
 from tablelens.operators import numeric as N
 from tablelens.operators import profile as P
+from tablelens.operators.quantiles import by_range, exact_quantiles
 from tablelens.functions import types as ty
 
 
@@ -56,3 +57,22 @@ def test_outlier_rows_are_a_pushed_down_filter(spark, sf001):
     assert "Exchange" not in plan and "Join" not in plan
     scan = _scans(plan)[0]
     assert "PushedFilters: [Or(LessThan(value," in scan
+
+
+def _below(plan: str, node: str) -> list[str]:
+    """Every line of a plan that stands below a node of this kind."""
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    found, above = [], None
+    for line in plan.splitlines():
+        if above is not None and depth(line) > above:
+            found.append(line)
+        else:
+            above = depth(line) if line.lstrip(" :+-").startswith(node) else None
+    return found
+
+
+def test_quantiles_sort_rows_before_ranks_are_joined(spark):
+    freq = by_range(spark.range(100).selectExpr("id % 3 AS k", "CAST(id AS double) AS x", "1L AS cnt"), ["k"])
+    for out in (exact_quantiles(freq, ["k"]),):
+        below = _below(_plan(out), "Window")
+        assert below and not [line for line in below if "Join" in line]

@@ -106,9 +106,12 @@ def freq_statistics(
 
     at_top = F.col("cnt") == F.col("mode_frequency")
     in_order = up_to_here(spread, "x")
-    placed = join_on(f, parts, spread).withColumns(
-        {"_end": F.col("_before") + F.sum("cnt").over(in_order), "_mode_rank": F.count_if(at_top).over(in_order)}
-    )
+    # Rows are put in order before the totals are joined to them. A range that holds modes of its
+    # group has them as its own most frequent values.
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = f.withColumns({"_end": F.sum("cnt").over(in_order), "_most_here": F.max("cnt").over(whole)})
+    ordered = ordered.withColumn("_mode_rank", F.count_if(F.col("cnt") == F.col("_most_here")).over(in_order)).drop("_most_here")
+    placed = join_on(ordered, parts, spread).withColumn("_end", F.col("_before") + F.col("_end"))
     d = F.col("x") - F.col("_mean")
     out = placed.groupBy(*keys).agg(
         *[F.max(name).alias(name) for name in totals],

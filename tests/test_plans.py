@@ -73,6 +73,6 @@ def _below(plan: str, node: str) -> list[str]:
 
 def test_quantiles_sort_rows_before_ranks_are_joined(spark):
     freq = by_range(spark.range(100).selectExpr("id % 3 AS k", "CAST(id AS double) AS x", "1L AS cnt"), ["k"])
-    for out in (exact_quantiles(freq, ["k"]),):
+    for out in (exact_quantiles(freq, ["k"]), N.freq_statistics(freq, ["k"], {"median": 0.5})):
         below = _below(_plan(out), "Window")
         assert below and not [line for line in below if "Join" in line]

@@ -2,8 +2,8 @@
 
 :func:`partial_results` boils rows down to counters per column and to frequency tables. Both
 add up: the partial results of two sets of rows, put together and summed, are those of all the
-rows. So one profile serves a table cut into groups (:func:`profile_by_group`) as well as a
-table that grows delivery by delivery (:mod:`tablelens.plans.history`).
+rows. So they serve a table cut into groups (:func:`profile_by_group`) as well as a table that
+grows delivery by delivery (:mod:`tablelens.operators.running_profile`).
 """
 
 from __future__ import annotations
@@ -45,15 +45,6 @@ class Partial(NamedTuple):
     texts: DataFrame
     times: DataFrame
 
-    def summed(self) -> Partial:
-        """Add up the rows of equal groups, columns and values."""
-        facts = self.facts.groupBy(GROUP, "column_name", "column_position", "storage_type", "type_family")
-        counted = [
-            table.groupBy(*[name for name in table.columns if name != "cnt"]).agg(F.sum("cnt").alias("cnt"))
-            for table in (self.numbers, self.texts, self.times)
-        ]
-        return Partial(facts.agg(*[F.sum(name).alias(name) for name in FACTS]), *counted)
-
 
 def partial_results(df: DataFrame, group: str, columns: list[str] | None = None) -> Partial:
     """Partial results of ``columns`` within each value of the column ``group``, NULL included."""
@@ -72,22 +63,30 @@ def partial_results(df: DataFrame, group: str, columns: list[str] | None = None)
 
 
 def profile_of(parts: Partial) -> DataFrame:
-    """Profile rows ``(GROUP, FIELDS...)`` from summed partial results.
+    """Profile rows ``(GROUP, FIELDS...)`` of each group's partial results."""
+    keys = [GROUP, "column_name"]
+    numbers = N.freq_statistics(by_range(parts.numbers, keys), keys)
+    times = _tops(parts.times, "t", F.min("t").alias("min_time"), F.max("t").alias("max_time"))
+    return profile_rows(parts.facts, numbers, _tops(parts.texts, "value"), times)
 
+
+def profile_rows(facts: DataFrame, numbers: DataFrame, texts: DataFrame, times: DataFrame) -> DataFrame:
+    """Profile rows ``(GROUP, FIELDS...)`` from the statistics of each group and column.
+
+    ``numbers`` has the columns of :func:`tablelens.operators.numeric.freq_statistics`, ``texts`` and
+    ``times`` have ``distinct_count``, ``top`` and ``top_count``, times ``min_time`` and ``max_time`` too.
     Fields that do not apply to a column's type, or are undefined, are NULL. Percentages are
     rounded half to even to 2 places, other statistics to 4.
     """
     keys = [GROUP, "column_name"]
-    numbers = N.freq_statistics(by_range(parts.numbers, keys), keys).drop("non_null_count")
-    texts = _tops(parts.texts, "value").withColumnRenamed("top", "top_value")
-    times = _tops(parts.times, "t", F.min("t").alias("min_time"), F.max("t").alias("max_time"))
+    numbers, texts = numbers.drop("non_null_count"), texts.withColumnRenamed("top", "top_value")
     text = X.time_text(F.col("top"))
-    dates = parts.facts.where("storage_type = 'date'").select(*keys, F.lit(True).alias("is_date"))
+    dates = facts.where("storage_type = 'date'").select(*keys, F.lit(True).alias("is_date"))
     times = join_on(times, dates, keys, "left").withColumn(
         "top_value", F.when(F.col("is_date"), X.time_text(F.col("top"), date_only=True)).otherwise(text)
     )
     found = numbers.unionByName(texts, allowMissingColumns=True).unionByName(times.drop("top", "is_date"), allowMissingColumns=True)
-    out = join_on(parts.facts, found, keys, "left")
+    out = join_on(facts, found, keys, "left")
 
     family, none = F.col("type_family"), F.lit(0).cast("bigint")
     numeric, listed = family == ty.NUMERIC, family.isin(ty.CATEGORICAL, ty.TEMPORAL)

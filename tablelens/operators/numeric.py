@@ -8,7 +8,7 @@ value, which Spark shuffles once and reuses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelens.functions import expressions as X
@@ -62,6 +62,29 @@ def moments_from_long(long: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def moments_from_sums() -> list[Column]:
+    """Mean, spread and shape of a table's groups, undefined ones NULL.
+
+    Reads ``non_null_count``, ``_min``, ``_max``, ``_mean`` and ``_s2`` to ``_s4``, the summed
+    second to fourth powers of the distances from the mean.
+    """
+    # The mean of equal values can miss them by one bit; their spread is zero all the same.
+    constant = (F.col("_min") == F.col("_max")) & (F.abs("_min") < float("inf"))
+    s2 = F.when(constant, 0.0).otherwise(F.col("_s2"))
+    n = F.col("non_null_count").cast("double")
+    m2, m3, m4 = s2 / n, F.col("_s3") / n, F.col("_s4") / n
+    var = F.when(n >= 2, F.try_divide(s2, n - 1))
+    g1 = F.when(m2 > 0, F.try_divide(m3, F.pow(m2, 1.5)))
+    g2 = F.when(m2 > 0, F.try_divide(m4, m2 * m2) - 3)
+    return [
+        X.nan_to_null(F.col("_mean")).alias("_mean"),
+        X.nan_to_null(var).alias("_var"),
+        X.nan_to_null(F.sqrt(var)).alias("_std"),
+        S.corrected_skewness(g1, F.col("non_null_count")).alias("_skew"),
+        S.corrected_kurtosis(g2, F.col("non_null_count")).alias("_kurt"),
+    ]
+
+
 def freq_statistics(
     freq: DataFrame, keys: list[str], probs: dict[str, float] = QUARTILES, listed: int = 5
 ) -> DataFrame:
@@ -122,24 +145,12 @@ def freq_statistics(
         F.array_sort(F.collect_list(F.when(at_top & (F.col("_mode_rank") <= listed), F.col("x")))).alias("_first_modes"),
         *values_at_ranks("x", "cnt", probs),
     )
-    # The mean of equal values can miss them by one bit; their spread is zero all the same.
-    constant = (F.col("_min") == F.col("_max")) & (F.abs("_min") < float("inf"))
-    out = out.withColumn("_s2", F.when(constant, 0.0).otherwise(F.col("_s2")))
-    n = F.col("non_null_count").cast("double")
-    m2, m3, m4 = F.col("_s2") / n, F.col("_s3") / n, F.col("_s4") / n
-    var = F.when(n >= 2, F.try_divide(F.col("_s2"), n - 1))
-    g1 = F.when(m2 > 0, F.try_divide(m3, F.pow(m2, 1.5)))
-    g2 = F.when(m2 > 0, F.try_divide(m4, m2 * m2) - 3)
     few = F.col("mode_count") <= listed
     out = out.select(
         *keys,
         *[c for c in totals if c != "_mean"],
         "mode_count",
-        X.nan_to_null(F.col("_mean")).alias("_mean"),
-        X.nan_to_null(var).alias("_var"),
-        X.nan_to_null(F.sqrt(var)).alias("_std"),
-        S.corrected_skewness(g1, F.col("non_null_count")).alias("_skew"),
-        S.corrected_kurtosis(g2, F.col("non_null_count")).alias("_kurt"),
+        *moments_from_sums(),
         F.when(few, F.col("_first_modes")).otherwise(F.array().cast("array<double>")).alias("modes"),
         *[interpolated(name).alias(name) for name in probs],
     )

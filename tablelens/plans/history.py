@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tablelens.functions import expressions as X
 from tablelens.functions import types as ty
 from tablelens.operators.grouped_profile import FIELDS, GROUP, Partial, partial_results, profile_of
+from tablelens.operators.running_profile import running_profile
 from tablelens.sources.tables import has_table_at, job_folder, read_table, table_path
 
 MONTH = "delivery_month"
@@ -59,9 +60,8 @@ def refresh_history(df: DataFrame, recorded: str, folder: str) -> DataFrame:
     months = stored["facts"].select(F.col(MONTH).alias(GROUP)).distinct()
     months = months.where(F.col(GROUP) > last) if last else months
     if not months.isEmpty():
-        # Each delivery counts for its own month and all later ones.
-        upto = Partial(**{name: table.join(F.broadcast(months), F.col(MONTH) <= F.col(GROUP)).drop(MONTH) for name, table in stored.items()})
-        rows = profile_of(upto.summed()).withColumnRenamed(GROUP, MONTH)
+        parts = Partial(**{name: table.withColumnRenamed(MONTH, GROUP) for name, table in stored.items()})
+        rows = running_profile(parts, months).withColumnRenamed(GROUP, MONTH)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(profiles)
     elif not last:
         return profile_of(added).select(F.col(GROUP).alias(MONTH), *FIELDS)

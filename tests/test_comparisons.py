@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablelens.operators.correlation import numeric_correlations
 from tablelens.operators.drift import profile_drift
 from tablelens.operators.frequency import top_values
+from tablelens.operators import running_profile
 from tablelens.operators.grouped_profile import FIELDS, profile_by_group
 from tablelens.operators.links import table_links
 from tablelens.operators.profile import profile
@@ -171,3 +172,34 @@ def test_history_reads_new_deliveries_only(spark, odd_dir, scratch_dir):
     last = max(row["delivery_month"] for row in second)
     assert_profiles_equal([r for r in second if r["delivery_month"] == last], profile(df).collect())
     assert_profiles_equal([r for r in second if r["delivery_month"] == "2024-09"], profile(df.where(F.col("recorded_at") < cut)).collect())
+
+
+def test_history_reads_each_value_once_however_many_months_follow(spark, scratch_dir, monkeypatch):
+    start, months = datetime.datetime(2020, 1, 15), 30
+    values = [(start + datetime.timedelta(days=30 * m), m * 40 + i if i % 4 else i, f"{i % 7} {m % 3}") for m in range(months) for i in range(40)]
+    df = spark.createDataFrame(values, "recorded_at timestamp_ntz, amount long, note string")
+    kept, checkpoint = [], type(df).checkpoint
+
+    def counted(table, *args, **options):
+        kept.append(table.count())
+        return checkpoint(table, *args, **options)
+
+    monkeypatch.setattr(type(df), "checkpoint", counted)
+    history = refresh_history(df, "recorded_at", scratch_dir).collect()
+    monkeypatch.undo()
+    assert kept and max(kept) <= len(values)
+    for month in ("2020-01", "2021-03", max(row["delivery_month"] for row in history)):
+        upto = df.where(F.date_format("recorded_at", "yyyy-MM") <= month)
+        assert_profiles_equal([row for row in history if row["delivery_month"] == month], profile(upto).collect())
+
+
+def test_history_over_many_blocks_of_values(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(running_profile, "BLOCK_ROWS", 8)
+    start = datetime.datetime(2024, 1, 1)
+    values = [(start + datetime.timedelta(days=i % 170), float(i * i % 1013) * (50 if i % 97 == 0 else 1), None if i % 5 else 7.5) for i in range(900)]
+    values += [(start + datetime.timedelta(days=100), float("inf"), float("-inf"))]
+    df = spark.createDataFrame(values, "recorded_at timestamp_ntz, amount double, flat double")
+    history = refresh_history(df, "recorded_at", scratch_dir).collect()
+    for month in sorted({row["delivery_month"] for row in history}):
+        upto = df.where(F.date_format("recorded_at", "yyyy-MM") <= month)
+        assert_profiles_equal([row for row in history if row["delivery_month"] == month], profile(upto).collect())

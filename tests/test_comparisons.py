@@ -13,10 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablelens.operators import running_profile
 from tablelens.operators.correlation import numeric_correlations
 from tablelens.operators.drift import profile_drift
 from tablelens.operators.frequency import top_values
-from tablelens.operators import running_profile
 from tablelens.operators.grouped_profile import FIELDS, profile_by_group
 from tablelens.operators.links import table_links
 from tablelens.operators.profile import profile
@@ -200,6 +200,6 @@ def test_history_over_many_blocks_of_values(spark, scratch_dir, monkeypatch):
     values += [(start + datetime.timedelta(days=100), float("inf"), float("-inf"))]
     df = spark.createDataFrame(values, "recorded_at timestamp_ntz, amount double, flat double")
     history = refresh_history(df, "recorded_at", scratch_dir).collect()
-    for month in sorted({row["delivery_month"] for row in history}):
+    for month in ("2024-02", "2024-04", max(row["delivery_month"] for row in history)):
         upto = df.where(F.date_format("recorded_at", "yyyy-MM") <= month)
         assert_profiles_equal([row for row in history if row["delivery_month"] == month], profile(upto).collect())

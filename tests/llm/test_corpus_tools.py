@@ -5,8 +5,11 @@ All texts, labels and vectors are made up for these tests.
 
 from __future__ import annotations
 
+import glob
 import math
+import os
 import random
+import tempfile
 import time
 from collections import Counter
 
@@ -209,6 +212,20 @@ def test_tree_scores_equal_a_tree_built_by_hand(spark):
     assert got[100] > got[101] + 1
 
 
+def test_scoring_leaves_little_on_disk(spark):
+    draw = random.Random(1)
+    rows = [(i, " ".join(map(str, draw.choices(range(3000), k=500))), True) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    folder = os.environ.get("SPARK_LOCAL_DIRS", tempfile.gettempdir())
+    stored = lambda: {path: os.path.getsize(path) for path in glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data")}
+    before, adaptive = stored(), spark.conf.get("spark.sql.adaptive.enabled")
+    assert score_texts(documents).count() == len(rows)
+    time.sleep(3)  # files are removed in the background
+    left = sum(size for path, size in stored().items() if path not in before)
+    assert left < 0.2 * sum(len(text) for _, text, _ in rows)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive
+
+
 def test_main_text_leaves_page_furniture(spark):
     page = (
         "<html><head><title>T</title></head><body><nav><a href=x>Home</a></nav>{open}<h1>Fish &amp; chips</h1><p>A <b>long</b>er story\n with words."
